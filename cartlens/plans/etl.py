@@ -48,8 +48,16 @@ def load_batch(
     step: int,
     run_ts: dt.datetime,
     staging_dir: str | None = None,
+    label: str | None = None,
+    derived=None,
 ) -> None:
-    """Apply one feed batch to the warehouse as commit ``step``."""
+    """Apply one feed batch to the warehouse as commit ``step`` (labelled ``label``).
+
+    ``derived(wh, facts, dims)`` may return more tables, as ``name -> (frame, mode)``,
+    computed from the new facts and the new dimensions; they are written in the
+    same commit, so they change exactly when the facts do.
+    """
+    label = label or f"batch-{batch_no}"
     batch_feeds = feeds.batch(batch_no)
     cleaned = BatchLoad(batch_feeds)
     try:
@@ -61,21 +69,22 @@ def load_batch(
         dim_dates = dimensions.append_dates(wh.dim_dates, cleaned.dates).persist()
         with_product = cleaned.transactions.filter(F.col("product_id").isNotNull())
         keyed = dimensions.resolve_fact_keys(with_product, dim_customers, dim_products, dim_dates, dim_deals)
-        facts = dimensions.append_facts(wh.fact_transactions, keyed, run_ts)
+        facts = dimensions.append_facts(wh.fact_transactions, keyed, run_ts).persist()
         counts = cleaning.etl_row_counts(batch_feeds)
-        wh.catalog.commit(
-            step,
-            f"batch-{batch_no}",
-            {
-                "dim_deals": (dim_deals, "replace"),
-                "dim_customers": (dim_customers, "replace"),
-                "dim_products": (dim_products, "replace"),
-                "dim_dates": (dim_dates, "replace"),
-                "fact_transactions": (facts, "append"),
-                ETL_COUNTS: (counts, "append"),
-            },
-        )
-        for frame in (dim_deals, dim_customers, dim_products, dim_dates):
+        writes = {
+            "dim_deals": (dim_deals, "replace"),
+            "dim_customers": (dim_customers, "replace"),
+            "dim_products": (dim_products, "replace"),
+            "dim_dates": (dim_dates, "replace"),
+            "fact_transactions": (facts, "append"),
+            ETL_COUNTS: (counts, "append"),
+        }
+        if derived is not None:
+            dims = {"dim_customers": dim_customers, "dim_products": dim_products, "dim_dates": dim_dates,
+                    "dim_deals": dim_deals}
+            writes.update(derived(wh, facts, dims))
+        wh.catalog.commit(step, label, writes)
+        for frame in (dim_deals, dim_customers, dim_products, dim_dates, facts):
             frame.unpersist()
     finally:
         cleaned.release()
