@@ -202,10 +202,13 @@ def scoring_features(wh, as_of: dt.date | str = AS_OF, no_sale_recency: int = 36
     act = buyer_activity(wh, with_deals=True)
     customers = wh.dim_customers.select("customer_key", "customer_id")
     joined = customers.join(act, "customer_key", "left")
-    recency = F.greatest(days_before(as_of, F.col("last_purchase_date")), F.lit(0))
+    # greatest() skips NULLs, so customers without a sale are handled first.
+    recency = F.when(F.col("last_purchase_date").isNull(), F.lit(no_sale_recency)).otherwise(
+        F.greatest(days_before(as_of, F.col("last_purchase_date")), F.lit(0))
+    )
     return joined.select(
         "customer_id",
-        F.coalesce(recency, F.lit(no_sale_recency)).alias("recency"),
+        recency.alias("recency"),
         F.coalesce(F.col("frequency"), F.lit(0)).cast("long").alias("frequency"),
         F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(18,2)")).alias("monetary"),
         F.coalesce(F.col("deal_count"), F.lit(0)).cast("long").alias("deal_count"),

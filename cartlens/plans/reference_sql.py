@@ -341,7 +341,7 @@ HOLDOUT_METRICS_SQL = _w(
 )
 SCORING_FEATURES_SQL = _w(
     """x AS (SELECT 1) SELECT c.customer_id,
-    coalesce(greatest((DATE '{as_of}' - s.last)::INT, 0), 365) AS recency,
+    CASE WHEN s.last IS NULL THEN 365 ELSE greatest((DATE '{as_of}' - s.last)::INT, 0) END AS recency,
     coalesce(s.frequency, 0) AS frequency, coalesce(s.monetary, 0)::DECIMAL(18,2) AS monetary,
     coalesce(s.deal_count, 0) AS deal_count
     FROM dim_customers c LEFT JOIN (SELECT customer_id, max(transaction_date) AS last, count(*) AS frequency,
