@@ -41,6 +41,25 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, min_rows: int = 1
     return [r["_key"] for r in rows if not r["_total"] and r["_n"] >= threshold]
 
 
+def hot_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.01, min_rows: int = 1000) -> dict:
+    """``hot_keys`` for several columns of one frame in a single job, as text values per column."""
+    top_n = int(1 / min_share) + 1
+    parts = []
+    for c in columns:
+        counts = df.groupBy(F.col(c).cast("string").alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        top = counts.filter(F.col("_value").isNotNull()).orderBy(F.desc("_n")).limit(top_n)
+        parts.append(top.select(F.lit(c).alias("_col"), "_value", "_n"))
+    out = df.agg(F.count(F.lit(1)).alias("_n")).select(
+        F.lit(None).cast("string").alias("_col"), F.lit(None).cast("string").alias("_value"), "_n"
+    )
+    for p in parts:
+        out = out.unionByName(p)
+    rows = out.collect()
+    n = sum(r["_n"] for r in rows if r["_col"] is None)
+    threshold = max(min_rows, int(n * min_share))
+    return {c: [r["_value"] for r in rows if r["_col"] == c and r["_n"] >= threshold] for c in columns}
+
+
 def skew_aware_join(
     left: DataFrame,
     right: DataFrame,

@@ -69,9 +69,13 @@ def ordinal_row_number(
     key: Column,
     name: str = "row_number",
     buckets: int | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..n in ascending order of ``key``, a unique integral column.
 
+    ``bounds`` (lowest, highest possible key) may be given when known, which
+    saves the aggregate that finds them; they only shape the buckets.
+
     The key's range is cut into equal-width buckets (one small aggregate finds
     the bounds). Rows are numbered inside their bucket by a window partitioned
     on the bucket, and each bucket's offset comes from a table with one row per
@@ -82,8 +86,10 @@ def ordinal_row_number(
     spark = df.sparkSession
     if buckets is None:
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+    if bounds is None:
+        found = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        bounds = (found["lo"], found["hi"])
+    lo, hi = bounds
     if lo is None:
         return df.withColumn(name, F.lit(None).cast("long"))
     span = int(hi) - int(lo) + 1

@@ -170,10 +170,10 @@ def require_transaction_keys(tx: DataFrame) -> DataFrame:
     )
 
 
-def filter_known_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:
+def filter_known_customers(tx: DataFrame, customers: DataFrame, hot=None) -> DataFrame:
     """Keep rows whose customer id is an id of ``customers`` (exact match)."""
     ids = customers.select("customer_id")
-    return skew_aware_join(tx, ids, "customer_id", "left_semi")
+    return skew_aware_join(tx, ids, "customer_id", "left_semi", hot=hot)
 
 
 def null_unknown_deals(tx: DataFrame, deals: DataFrame) -> DataFrame:
@@ -183,20 +183,21 @@ def null_unknown_deals(tx: DataFrame, deals: DataFrame) -> DataFrame:
     return joined.withColumn("deal_id", F.col("_known_deal")).drop("_known_deal")
 
 
-def clean_transactions(raw: DataFrame, customers: DataFrame, deals: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, customers: DataFrame, deals: DataFrame, hot_customers=None) -> DataFrame:
     """Validated transactions with amounts, first surviving line per transaction id.
 
     ``customers`` and ``deals`` are the cleaned customers and deals of the same
     extract. Deduplication comes last, so a rejected line never hides a valid repeat.
+    ``hot_customers`` may list customer ids known to carry many lines.
     """
     tx = with_amounts(coerce_transactions(raw))
     tx = require_transaction_keys(tx)
-    tx = filter_known_customers(tx, customers)
+    tx = filter_known_customers(tx, customers, hot_customers)
     tx = null_unknown_deals(tx, deals)
     return first_by_order(tx.select(*TRANSACTION_COLUMNS), ["transaction_id"], FEED_ORDER)
 
 
-def etl_row_counts(feeds, batches: list[int] | None = None) -> DataFrame:
+def etl_row_counts(feeds, batches: list[int] | None = None, hot_customers=None) -> DataFrame:
     """Per feed and batch: rows extracted, dropped for missing keys, dropped otherwise, kept.
 
     Each batch is cleaned on its own, as the warehouse load does. All counts are
@@ -237,7 +238,9 @@ def etl_row_counts(feeds, batches: list[int] | None = None) -> DataFrame:
         .distinct()
     )
     with_keys = require_transaction_keys(t_coerced).select("batch_no", "customer_id", "transaction_id")
-    known = skew_aware_join(with_keys, clean_ids, ["batch_no", "customer_id"], "left_semi", skew_column="customer_id")
+    known = skew_aware_join(
+        with_keys, clean_ids, ["batch_no", "customer_id"], "left_semi", skew_column="customer_id", hot=hot_customers
+    )
     t_kept = known.groupBy("batch_no").agg(F.count_distinct("transaction_id").alias("kept"))
     transactions = t_counts.join(t_kept, "batch_no", "left").withColumn("feed", F.lit("transactions"))
 

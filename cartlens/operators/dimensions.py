@@ -32,10 +32,22 @@ def _max_key(dim: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
-def assign_surrogate_keys(existing: DataFrame, new_rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """Give ``new_rows`` keys after the largest key of ``existing``, following the unique integral ``order``."""
-    start = _max_key(existing, key)
-    ranked = ordinal_row_number(new_rows, order, name="_new_rank")
+def assign_surrogate_keys(
+    existing: DataFrame,
+    new_rows: DataFrame,
+    key: str,
+    order: Column,
+    start: int | None = None,
+    bounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Give ``new_rows`` keys after the largest key of ``existing``, following the unique integral ``order``.
+
+    ``start`` (the current largest key) and ``bounds`` (of ``order``) may be
+    passed when the caller already knows them.
+    """
+    if start is None:
+        start = _max_key(existing, key)
+    ranked = ordinal_row_number(new_rows, order, name="_new_rank", bounds=bounds)
     return ranked.withColumn(key, (F.col("_new_rank") + F.lit(start)).cast("long")).drop("_new_rank")
 
 
@@ -48,6 +60,8 @@ def upsert(
     schema,
     run_ts: dt.datetime,
     order: Sequence[str] = FEED_ORDER,
+    start: int | None = None,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     # ``order`` names the arrival columns: batch number, then feed line.
     """Merge one cleaned batch (one row per id) into a dimension.
@@ -79,28 +93,31 @@ def upsert(
         *[F.col(f"_new_{c}").alias(c) for c in data_cols],
         *[F.col(f"_ord_{c}") for c in order],
     )
-    fresh = assign_surrogate_keys(dim, fresh, key_column, arrival_key(F.col("_ord_batch_no"), F.col("_ord_feed_line")))
+    fresh = assign_surrogate_keys(
+        dim, fresh, key_column, arrival_key(F.col("_ord_batch_no"), F.col("_ord_feed_line")), start, bounds
+    )
     fresh = fresh.withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz"))
     return with_columns_cast(known, schema).unionByName(with_columns_cast(fresh, schema))
 
 
-def upsert_customers(dim: DataFrame, customers: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def upsert_customers(dim: DataFrame, customers: DataFrame, run_ts: dt.datetime, **known) -> DataFrame:
     """Customer dimension after one batch; known ids change names, email and tier only."""
     return upsert(
         dim, customers, "customer_id", "customer_key", ["first_name", "last_name", "email", "segment"],
-        DIM_CUSTOMERS, run_ts,
+        DIM_CUSTOMERS, run_ts, **known,
     )
 
 
-def upsert_deals(dim: DataFrame, deals: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def upsert_deals(dim: DataFrame, deals: DataFrame, run_ts: dt.datetime, **known) -> DataFrame:
     """Deal dimension after one batch; known ids change name and rate only."""
-    return upsert(dim, deals, "deal_id", "deal_key", ["deal_name", "discount_percent"], DIM_DEALS, run_ts)
+    return upsert(dim, deals, "deal_id", "deal_key", ["deal_name", "discount_percent"], DIM_DEALS, run_ts, **known)
 
 
-def upsert_products(dim: DataFrame, products: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def upsert_products(dim: DataFrame, products: DataFrame, run_ts: dt.datetime, **known) -> DataFrame:
     """Product dimension after one batch; known ids change name, category and price."""
     return upsert(
-        dim, products, "product_id", "product_key", ["product_name", "category", "unit_price"], DIM_PRODUCTS, run_ts
+        dim, products, "product_id", "product_key", ["product_name", "category", "unit_price"], DIM_PRODUCTS, run_ts,
+        **known,
     )
 
 
@@ -131,10 +148,10 @@ def date_dimension(tx: DataFrame) -> DataFrame:
     )
 
 
-def append_dates(dim: DataFrame, dates: DataFrame) -> DataFrame:
+def append_dates(dim: DataFrame, dates: DataFrame, start: int | None = None, bounds=None) -> DataFrame:
     """Calendar after one batch: only absent dates are added, with the next keys by date."""
     fresh = dates.join(dim.select("full_date"), "full_date", "left_anti")
-    fresh = assign_surrogate_keys(dim, fresh, "date_key", F.unix_date(F.col("full_date")))
+    fresh = assign_surrogate_keys(dim, fresh, "date_key", F.unix_date(F.col("full_date")), start, bounds)
     return with_columns_cast(dim, DIM_DATES).unionByName(with_columns_cast(fresh, DIM_DATES))
 
 
@@ -149,7 +166,13 @@ def product_dimension(tx: DataFrame) -> DataFrame:
 
 
 def resolve_fact_keys(
-    tx: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame, deals: DataFrame
+    tx: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    dates: DataFrame,
+    deals: DataFrame,
+    hot_customers: Sequence | None = None,
+    hot_products: Sequence | None = None,
 ) -> DataFrame:
     """Map natural ids to surrogate keys; rows with no customer, product or date are dropped.
 
@@ -161,14 +184,16 @@ def resolve_fact_keys(
     p = products.select("product_id", "product_key")
     d = dates.select(F.col("full_date").alias("transaction_date"), "date_key")
     k = deals.select("deal_id", "deal_key").filter(F.col("deal_id").isNotNull())
-    out = skew_aware_join(tx, c, "customer_id", "inner")
-    out = skew_aware_join(out, p, "product_id", "inner")
+    out = skew_aware_join(tx, c, "customer_id", "inner", hot=hot_customers)
+    out = skew_aware_join(out, p, "product_id", "inner", hot=hot_products)
     out = out.join(d, "transaction_date", "inner")
     out = out.join(k, "deal_id", "left")
     return out
 
 
-def append_facts(facts: DataFrame, keyed: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def append_facts(
+    facts: DataFrame, keyed: DataFrame, run_ts: dt.datetime, start: int | None = None, bounds=None
+) -> DataFrame:
     """New fact rows: transaction ids not loaded before, keyed after the current maximum.
 
     A resent id is ignored even when its values changed, so reloading a batch
@@ -182,7 +207,9 @@ def append_facts(facts: DataFrame, keyed: DataFrame, run_ts: dt.datetime) -> Dat
             "created_at": F.lit(run_ts).cast("timestamp_ntz"),
         }
     )
-    fresh = assign_surrogate_keys(facts, fresh, "transaction_key", arrival_key(F.col("batch_no"), F.col("feed_line")))
+    fresh = assign_surrogate_keys(
+        facts, fresh, "transaction_key", arrival_key(F.col("batch_no"), F.col("feed_line")), start, bounds
+    )
     return with_columns_cast(fresh, FACT_TRANSACTIONS)
 
 

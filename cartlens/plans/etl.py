@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.joins import hot_values
+from cartlens.functions.ranking import arrival_key
 from cartlens.operators import cleaning, dimensions
 from cartlens.sources.feeds import Feeds
 from cartlens.sources.staging import write_staging
@@ -25,22 +27,63 @@ ETL_COUNTS = "etl_row_counts"
 
 
 class BatchLoad:
-    """The cleaned frames of one batch, computed once and reused by every table."""
+    """The cleaned frames of one batch, computed once and reused by every table.
 
-    def __init__(self, feeds: Feeds):
+    ``hot`` lists, per column, customer and product ids that carry a large
+    share of the batch's lines; they are found once per batch and reused by
+    every join on those columns.
+    """
+
+    def __init__(self, feeds: Feeds, hot: dict | None = None):
+        if hot is None:
+            hot = hot_values(feeds.transactions, ["customer_id", "product_id"])
+        self.hot = hot
         self.customers = cleaning.clean_customers(feeds.customers).persist(StorageLevel.MEMORY_AND_DISK)
         self.deals = cleaning.clean_deals(feeds.deals).persist(StorageLevel.MEMORY_AND_DISK)
-        self.transactions = cleaning.clean_transactions(feeds.transactions, self.customers, self.deals).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        self.transactions = cleaning.clean_transactions(
+            feeds.transactions, self.customers, self.deals, hot_customers=hot["customer_id"]
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         self.dates = dimensions.date_dimension(self.transactions)
         self.products = dimensions.product_dimension(self.transactions).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def bounds(self) -> dict[str, tuple]:
+        """Lowest and highest arrival key of each cleaned frame, and the day range, in one job."""
+        arrival = arrival_key(F.col("batch_no"), F.col("feed_line"))
+        parts = [
+            frame.agg(F.lit(name).alias("frame"), F.min(arrival).alias("lo"), F.max(arrival).alias("hi"))
+            for name, frame in (("customers", self.customers), ("deals", self.deals),
+                                ("products", self.products), ("transactions", self.transactions))
+        ]
+        day = F.unix_date(F.col("transaction_date")).cast("long")
+        parts.append(self.transactions.agg(F.lit("days").alias("frame"), F.min(day).alias("lo"), F.max(day).alias("hi")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return {r["frame"]: (r["lo"], r["hi"]) for r in out.collect()}
+
     def release(self) -> None:
         for frame in (self.customers, self.deals, self.transactions, self.products):
             frame.unpersist()
 
 
+KEYS = {
+    "dim_customers": "customer_key",
+    "dim_products": "product_key",
+    "dim_dates": "date_key",
+    "dim_deals": "deal_key",
+    "fact_transactions": "transaction_key",
+}
+
+
+def current_max_keys(wh: Warehouse) -> dict[str, int]:
+    """The largest surrogate key of each keyed table, in one job."""
+    parts = [wh.table(t).agg(F.lit(t).alias("t"), F.max(k).cast("long").alias("k")) for t, k in KEYS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["t"]: int(r["k"] or 0) for r in out.collect()}
+
+
 def load_batch(
     wh: Warehouse,
     feeds: Feeds,
@@ -63,14 +106,29 @@ def load_batch(
     try:
         if staging_dir is not None:
             write_staging(cleaned, f"{staging_dir}/batch={batch_no}")
-        dim_deals = dimensions.upsert_deals(wh.dim_deals, cleaned.deals, run_ts).persist()
-        dim_customers = dimensions.upsert_customers(wh.dim_customers, cleaned.customers, run_ts).persist()
-        dim_products = dimensions.upsert_products(wh.dim_products, cleaned.products, run_ts).persist()
-        dim_dates = dimensions.append_dates(wh.dim_dates, cleaned.dates).persist()
+        bounds = cleaned.bounds()
+        start = current_max_keys(wh)
+        dim_deals = dimensions.upsert_deals(
+            wh.dim_deals, cleaned.deals, run_ts, start=start["dim_deals"], bounds=bounds["deals"]
+        ).persist()
+        dim_customers = dimensions.upsert_customers(
+            wh.dim_customers, cleaned.customers, run_ts, start=start["dim_customers"], bounds=bounds["customers"]
+        ).persist()
+        dim_products = dimensions.upsert_products(
+            wh.dim_products, cleaned.products, run_ts, start=start["dim_products"], bounds=bounds["products"]
+        ).persist()
+        dim_dates = dimensions.append_dates(
+            wh.dim_dates, cleaned.dates, start=start["dim_dates"], bounds=bounds["days"]
+        ).persist()
         with_product = cleaned.transactions.filter(F.col("product_id").isNotNull())
-        keyed = dimensions.resolve_fact_keys(with_product, dim_customers, dim_products, dim_dates, dim_deals)
-        facts = dimensions.append_facts(wh.fact_transactions, keyed, run_ts).persist()
-        counts = cleaning.etl_row_counts(batch_feeds)
+        keyed = dimensions.resolve_fact_keys(
+            with_product, dim_customers, dim_products, dim_dates, dim_deals,
+            hot_customers=cleaned.hot["customer_id"], hot_products=cleaned.hot["product_id"],
+        )
+        facts = dimensions.append_facts(
+            wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"]
+        ).persist()
+        counts = cleaning.etl_row_counts(batch_feeds, hot_customers=cleaned.hot["customer_id"])
         writes = {
             "dim_deals": (dim_deals, "replace"),
             "dim_customers": (dim_customers, "replace"),

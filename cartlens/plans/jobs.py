@@ -224,6 +224,23 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_constraints(warehouse(spark, data_dir))
 
 
+def warehouse_jdbc_export(spark: SparkSession, data_dir: str, url: str | None = None, properties=None) -> DataFrame:
+    """Export the loaded warehouse, with a fresh segment snapshot, over JDBC.
+
+    The prediction snapshot is exported as stored (empty until a scoring run).
+    Without ``url``, an in-process Derby database (no server) private to this
+    run is used.
+    """
+    from cartlens.sources.jdbc import export_tables
+
+    wh = warehouse(spark, data_dir)
+    rfm_segmentation_run(spark, data_dir)
+    if url is None:
+        url = f"jdbc:derby:memory:cartlens{uuid.uuid4().hex[:8]};create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return export_tables(wh, url, properties or {})
+
+
 def warehouse_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds batch by batch into a fresh warehouse and return its facts with natural ids."""
     root = scratch_dir(spark, "warehouse")
