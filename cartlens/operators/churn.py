@@ -236,8 +236,11 @@ def classification_report(scored: DataFrame, prediction: str = "prediction") ->
                  w("f").alias("f1"), total.cast("long").alias("support")),
     )
     return cm.select(F.explode(rows).alias("r")).select(
-        "r.label", F.col("r.precision").cast("double"), F.col("r.recall").cast("double"),
-        F.col("r.f1").cast("double"), "r.support",
+        F.col("r.label").alias("label"),
+        F.col("r.precision").cast("double").alias("precision"),
+        F.col("r.recall").cast("double").alias("recall"),
+        F.col("r.f1").cast("double").alias("f1"),
+        F.col("r.support").alias("support"),
     )
 
 

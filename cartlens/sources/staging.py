@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Headed files whose text keeps its white space, NULL written as \N and '' as "".
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
+
 STAGING_FILES = ("customers", "deals", "transactions", "dim_dates", "dim_products")
 
 
@@ -28,11 +33,10 @@ def write_staging(cleaned, folder: str) -> dict[str, DataFrame]:
     """Overwrite the five headed CSV files under ``folder``; returns the frames written."""
     frames = staging_frames(cleaned)
     for name, frame in frames.items():
-        # Defaults keep NULL (an empty cell) apart from '' (written as "").
-        frame.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}")
+        frame.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/{name}")
     return frames
 
 
 def read_staging(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """Read one staging file back with an explicit schema."""
-    return spark.read.schema(schema).option("header", True).csv(f"{folder}/{name}")
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(f"{folder}/{name}")
