@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +37,15 @@ class BatchLoad:
         if hot is None:
             hot = hot_values(feeds.transactions, ["customer_id", "product_id"])
         self.hot = hot
-        self.customers = cleaning.clean_customers(feeds.customers).persist(StorageLevel.MEMORY_AND_DISK)
-        self.deals = cleaning.clean_deals(feeds.deals).persist(StorageLevel.MEMORY_AND_DISK)
+        # Checkpoints (in the session's shared checkpoint folder) cut the cleaning
+        # lineage: every later query of the load starts from these files.
+        self.customers = cleaning.clean_customers(feeds.customers).checkpoint(eager=True)
+        self.deals = cleaning.clean_deals(feeds.deals).checkpoint(eager=True)
         self.transactions = cleaning.clean_transactions(
             feeds.transactions, self.customers, self.deals, hot_customers=hot["customer_id"]
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ).checkpoint(eager=True)
         self.dates = dimensions.date_dimension(self.transactions)
-        self.products = dimensions.product_dimension(self.transactions).persist(StorageLevel.MEMORY_AND_DISK)
+        self.products = dimensions.product_dimension(self.transactions).checkpoint(eager=True)
 
     def bounds(self) -> dict[str, tuple]:
         """Lowest and highest arrival key of each cleaned frame, and the day range, in one job."""
@@ -62,8 +63,7 @@ class BatchLoad:
         return {r["frame"]: (r["lo"], r["hi"]) for r in out.collect()}
 
     def release(self) -> None:
-        for frame in (self.customers, self.deals, self.transactions, self.products):
-            frame.unpersist()
+        """Nothing is held in memory; checkpoint files are cleaned up with the session."""
 
 
 KEYS = {
@@ -108,42 +108,41 @@ def load_batch(
             write_staging(cleaned, f"{staging_dir}/batch={batch_no}")
         bounds = cleaned.bounds()
         start = current_max_keys(wh)
-        dim_deals = dimensions.upsert_deals(
+        cat = wh.catalog
+        staged = []
+
+        def stage(name, frame, mode, schema=None):
+            staged_name, version, back = cat.stage(name, frame, schema)
+            staged.append((staged_name, version, mode))
+            return back
+
+        dim_deals = stage("dim_deals", dimensions.upsert_deals(
             wh.dim_deals, cleaned.deals, run_ts, start=start["dim_deals"], bounds=bounds["deals"]
-        ).persist()
-        dim_customers = dimensions.upsert_customers(
+        ), "replace", TABLES["dim_deals"])
+        dim_customers = stage("dim_customers", dimensions.upsert_customers(
             wh.dim_customers, cleaned.customers, run_ts, start=start["dim_customers"], bounds=bounds["customers"]
-        ).persist()
-        dim_products = dimensions.upsert_products(
+        ), "replace", TABLES["dim_customers"])
+        dim_products = stage("dim_products", dimensions.upsert_products(
             wh.dim_products, cleaned.products, run_ts, start=start["dim_products"], bounds=bounds["products"]
-        ).persist()
-        dim_dates = dimensions.append_dates(
+        ), "replace", TABLES["dim_products"])
+        dim_dates = stage("dim_dates", dimensions.append_dates(
             wh.dim_dates, cleaned.dates, start=start["dim_dates"], bounds=bounds["days"]
-        ).persist()
+        ), "replace", TABLES["dim_dates"])
         with_product = cleaned.transactions.filter(F.col("product_id").isNotNull())
         keyed = dimensions.resolve_fact_keys(
             with_product, dim_customers, dim_products, dim_dates, dim_deals,
             hot_customers=cleaned.hot["customer_id"], hot_products=cleaned.hot["product_id"],
         )
-        facts = dimensions.append_facts(
+        facts = stage("fact_transactions", dimensions.append_facts(
             wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"]
-        ).persist()
-        counts = cleaning.etl_row_counts(batch_feeds, hot_customers=cleaned.hot["customer_id"])
-        writes = {
-            "dim_deals": (dim_deals, "replace"),
-            "dim_customers": (dim_customers, "replace"),
-            "dim_products": (dim_products, "replace"),
-            "dim_dates": (dim_dates, "replace"),
-            "fact_transactions": (facts, "append"),
-            ETL_COUNTS: (counts, "append"),
-        }
+        ), "append", TABLES["fact_transactions"])
+        stage(ETL_COUNTS, cleaning.etl_row_counts(batch_feeds, hot_customers=cleaned.hot["customer_id"]), "append")
         if derived is not None:
             dims = {"dim_customers": dim_customers, "dim_products": dim_products, "dim_dates": dim_dates,
                     "dim_deals": dim_deals}
-            writes.update(derived(wh, facts, dims))
-        wh.catalog.commit(step, label, writes)
-        for frame in (dim_deals, dim_customers, dim_products, dim_dates, facts):
-            frame.unpersist()
+            for name, (frame, mode) in derived(wh, facts, dims).items():
+                stage(name, frame, mode)
+        cat.commit_staged(step, label, staged)
     finally:
         cleaned.release()
 

@@ -97,22 +97,41 @@ class Catalog:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def stage(self, name: str, frame: DataFrame, schema: T.StructType | None = None) -> tuple[str, int, DataFrame]:
+        """Write ``frame`` as a new, not yet visible version of ``name``; return it read back.
+
+        The returned frame scans the written files, so later work starts from a
+        short plan and does not recompute ``frame``.
+        """
+        self._staged = getattr(self, "_staged", 0)
+        version = self._next_version() + self._staged
+        self._staged += 1
+        path = self.table_path(name, version)
+        frame.write.mode("overwrite").parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return name, version, reader.parquet(path)
+
+    def commit_staged(self, step: int, label: str, staged: list[tuple[str, int, str]]) -> None:
+        """Make staged versions ``(name, version, mode)`` visible in one commit file."""
+        now = dt.datetime.now().replace(microsecond=0)
+        entries = [(step, label, name, v, mode, now) for name, v, mode in staged]
+        first = min(v for _, v, _ in staged)
+        log = self.spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1)
+        log.write.mode("overwrite").parquet(f"{self.root}/_commits/{step:06d}-{first:08d}")
+        self._rows = None
+        self._staged = 0
+
     def commit(self, step: int, label: str, writes: Mapping[str, tuple[DataFrame, str]]) -> None:
         """Write each ``name -> (frame, mode)`` to a fresh version, then log one commit.
 
         ``mode`` is ``replace`` or ``append``. The commit file is written last, so
         the step becomes visible all at once.
         """
-        version = self._next_version()
-        entries = []
-        now = dt.datetime.now().replace(microsecond=0)
-        for offset, (name, (frame, mode)) in enumerate(writes.items()):
-            v = version + offset
-            frame.write.mode("overwrite").parquet(self.table_path(name, v))
-            entries.append((step, label, name, v, mode, now))
-        log = self.spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1)
-        log.write.mode("overwrite").parquet(f"{self.root}/_commits/{step:06d}-{version:08d}")
-        self._rows = None
+        staged = []
+        for name, (frame, mode) in writes.items():
+            _, version, _ = self.stage(name, frame)
+            staged.append((name, version, mode))
+        self.commit_staged(step, label, staged)
 
     def tables(self) -> list[str]:
         return sorted({r.table_name for r in self._commit_rows()})
