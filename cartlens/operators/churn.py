@@ -256,7 +256,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.withColumn("p", churn_probability(out)).withColumn("prediction", F.col("prediction").cast("int"))
 
 
-def cross_validate(train: DataFrame, k: int = 5, classifier_factory=forest, parallelism: int = 2) -> DataFrame:
+def cross_validate(train: DataFrame, k: int = 5, classifier_factory=forest, parallelism: int = 4) -> DataFrame:
     """Per stratified fold: rows and ROC AUC of a forest fitted on the other folds."""
     folded = stratified_folds(train, k).persist()
     weighted = balanced_class_weights(folded)
@@ -364,7 +364,7 @@ def logistic_regression() -> LogisticRegression:
     return LogisticRegression(featuresCol="scaled", labelCol=LABEL, weightCol="weight", maxIter=100)
 
 
-def mean_cv_f1(train: DataFrame, estimator_factory, k: int = 5, parallelism: int = 2) -> float:
+def mean_cv_f1(train: DataFrame, estimator_factory, k: int = 5, parallelism: int = 4) -> float:
     """Mean F1 of class 1 over k stratified folds."""
     folded = balanced_class_weights(stratified_folds(train, k))
     cv = CrossValidator(

@@ -64,8 +64,22 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_work_dir(spark)}/cartlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _code_digest() -> str:
+    """A digest of the library's source, so a changed load never reuses an older warehouse."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                h.update(name.encode() + fh.read())
+    return h.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{CODE_DIGEST}".encode()).hexdigest()[:16]
     return f"{ensure_work_dir(spark)}/cartlens/warehouse-{digest}"
 
 

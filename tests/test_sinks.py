@@ -61,3 +61,15 @@ def test_constraint_rows_cover_declared_rules(spark, sf001):
     assert got[("fact_transactions", "transaction_id", "unique")] == 0
     assert got[("fact_transactions", "customer_key", "foreign_key")] == 0
     assert got[("dim_products", "product_name", "max_length")] > 0
+
+
+def test_csv_feed_reads_like_the_table(spark, sf001):
+    from cartlens.sources.feeds import CUSTOMER_FEED, read_feed
+
+    folder = tempfile.mkdtemp(prefix="run-") + "/customers_csv"
+    table = spark.read.parquet(jobs.table_path(sf001, "customer_feed"))
+    # The export writes NULL as an empty cell, as a spreadsheet export would.
+    table.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder)
+    from_csv = read_feed(spark, folder, CUSTOMER_FEED, fmt="csv")
+    from_table = jobs.extract_customer_feed(spark, sf001)
+    assert from_csv.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_csv).count() == 0
