@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.joins import hot_values
 from cartlens.functions.ranking import arrival_key
 from cartlens.operators import cleaning, dimensions
-from cartlens.sources.feeds import Feeds
+from cartlens.sources.feeds import Feeds, spread
 from cartlens.sources.staging import write_staging
 from cartlens.sources.warehouse import TABLES, Warehouse, reset_tables
 
@@ -42,7 +42,7 @@ class BatchLoad:
         self.customers = cleaning.clean_customers(feeds.customers).checkpoint(eager=True)
         self.deals = cleaning.clean_deals(feeds.deals).checkpoint(eager=True)
         self.transactions = cleaning.clean_transactions(
-            feeds.transactions, self.customers, self.deals, hot_customers=hot["customer_id"]
+            spread(feeds.transactions), self.customers, self.deals, hot_customers=hot["customer_id"]
         ).checkpoint(eager=True)
         self.dates = dimensions.date_dimension(self.transactions)
         self.products = dimensions.product_dimension(self.transactions).checkpoint(eager=True)
