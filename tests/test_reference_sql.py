@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cartlens.plans import jobs
@@ -71,8 +73,6 @@ CASES = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, folder):
-    from conftest import data_dir
-
     job, sql, ordered = CASES[name]
-    path = data_dir(folder)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, path), duck(path), sql, ordered=ordered)
