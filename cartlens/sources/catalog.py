@@ -41,6 +41,7 @@ class Catalog:
         self.spark = spark
         self.root = root.rstrip("/")
         self._rows: list | None = None
+        self._staged = 0
 
     # -- commit log ---------------------------------------------------------
     def commits(self) -> DataFrame:
@@ -103,7 +104,6 @@ class Catalog:
         The returned frame scans the written files, so later work starts from a
         short plan and does not recompute ``frame``.
         """
-        self._staged = getattr(self, "_staged", 0)
         version = self._next_version() + self._staged
         self._staged += 1
         path = self.table_path(name, version)

@@ -13,8 +13,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cartlens.session import RECOMMENDED_CONF  # noqa: E402
-
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
@@ -26,6 +24,8 @@ def data_dir(name: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    from cartlens.session import RECOMMENDED_CONF
+
     builder = SparkSession.builder.master("local[8]").appName("cartlens-tests")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
