@@ -94,6 +94,11 @@ def round_half_even_cents(x: Column) -> Column:
     return F.rint(x * F.lit(100.0)) / F.lit(100.0)
 
 
+def timestamp_literal(ts) -> Column:
+    """A wall-clock timestamp without time zone, independent of the session time zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def round_half_up(x: Column, places: int) -> Column:
     """Round half away from zero on the decimal value of ``x``."""
     return F.round(x.cast("decimal(38,12)"), places)

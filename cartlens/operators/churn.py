@@ -24,6 +24,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.parsing import timestamp_literal
 from cartlens.functions.ranking import global_row_number
 from cartlens.operators.kpis import round_ratio
 
@@ -346,7 +347,7 @@ def score_customers(model: PipelineModel, features: DataFrame, run_ts: dt.dateti
         p4.alias("churn_probability"),
         F.col("prediction").alias("churn_label"),
         risk_bulk(F.col("p")).alias("risk_category"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("predicted_at"),
+        timestamp_literal(run_ts).alias("predicted_at"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.joins import first_by_order, skew_aware_join
+from cartlens.functions.parsing import timestamp_literal
 from cartlens.functions.ranking import arrival_key, ordinal_row_number
 from cartlens.sources.catalog import with_columns_cast
 from cartlens.sources.warehouse import DIM_CUSTOMERS, DIM_DATES, DIM_DEALS, DIM_PRODUCTS, FACT_TRANSACTIONS
@@ -96,7 +97,7 @@ def upsert(
     fresh = assign_surrogate_keys(
         dim, fresh, key_column, arrival_key(F.col("_ord_batch_no"), F.col("_ord_feed_line")), start, bounds
     )
-    fresh = fresh.withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz"))
+    fresh = fresh.withColumn("created_at", timestamp_literal(run_ts))
     return with_columns_cast(known, schema).unionByName(with_columns_cast(fresh, schema))
 
 
@@ -204,7 +205,7 @@ def append_facts(
         {
             "unit_price": F.round(F.col("unit_price").try_cast("decimal(38,12)"), 2).try_cast("decimal(18,2)"),
             "discount": F.round(F.col("discount").try_cast("decimal(38,12)"), 4).try_cast("decimal(5,4)"),
-            "created_at": F.lit(run_ts).cast("timestamp_ntz"),
+            "created_at": timestamp_literal(run_ts),
         }
     )
     fresh = assign_surrogate_keys(

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.functions.parsing import timestamp_literal
 from cartlens.functions.ranking import global_row_number, quintile_bucket
 
 AS_OF = dt.date(2026, 7, 1)
@@ -267,5 +268,5 @@ def segment_snapshot(scores: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.col("rfm_score").cast("int"),
         "segment_label",
         "churn_risk",
-        F.lit(run_ts).cast("timestamp_ntz").alias("computed_at"),
+        timestamp_literal(run_ts).alias("computed_at"),
     )

@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.parsing import timestamp_literal
 from cartlens.operators import cleaning, constraints, dimensions, kpis, listings, rfm
 from cartlens.plans import etl
 from cartlens.session import ensure_work_dir
@@ -212,7 +213,7 @@ def append_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeded(spark: SparkSession, data_dir: str, table: str, id_column: str, key_column: str, schema) -> DataFrame:
     seeds = seed_keys(read_table(spark, data_dir, table), id_column, key_column)
-    return with_columns_cast(seeds.withColumn("created_at", F.lit(RUN_TS).cast("timestamp_ntz")), schema)
+    return with_columns_cast(seeds.withColumn("created_at", timestamp_literal(RUN_TS)), schema)
 
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:

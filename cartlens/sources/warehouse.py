@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.functions.parsing import timestamp_literal
 from cartlens.sources.catalog import Catalog, with_columns_cast
 
 
@@ -106,7 +107,7 @@ def reset_tables(
     Seeds take keys 1, 2, ... in id order. The reset is one commit of step 0,
     replacing every table, so running it twice gives the same state.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = timestamp_literal(run_ts)
     products = with_columns_cast(
         seed_keys(preload_products, "product_id", "product_key").withColumn("created_at", ts), DIM_PRODUCTS
     )

@@ -128,3 +128,13 @@ def test_rejected_line_never_hides_a_valid_repeat(spark):
     ])
     got = [(r.transaction_id, r.quantity) for r in cleaning.clean_transactions(raw, customers, deals).collect()]
     assert got == [("T1", 2)]
+
+
+def test_run_timestamps_keep_their_wall_clock_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = spark.range(1).select(parsing.timestamp_literal(dt.datetime(2026, 7, 1, 0, 0, 0)).alias("t")).first().t
+        assert got == dt.datetime(2026, 7, 1, 0, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
