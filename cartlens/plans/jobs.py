@@ -110,14 +110,17 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 # -- extract and cleaning ------------------------------------------------------
 
 def extract_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feed as text, null-like tokens as NULL, every line kept."""
     return feeds(spark, data_dir).customers
 
 
 def extract_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction feed as text, null-like tokens as NULL, every line kept."""
     return feeds(spark, data_dir).transactions
 
 
 def extract_deal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal feed as text, null-like tokens as NULL, every line kept."""
     return feeds(spark, data_dir).deals
 
 
@@ -126,22 +129,27 @@ def _batch(f: Feeds, batch: int | None) -> Feeds:
 
 
 def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer lines with tidied names, places, tier and email, and parsed signup dates."""
     return cleaning.normalize_customers(feeds(spark, data_dir).customers)
 
 
 def clean_customers(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """One validated record per customer id (first complete line in feed order); optionally one batch."""
     return cleaning.clean_customers(_batch(feeds(spark, data_dir), batch).customers).select(*cleaning.CUSTOMER_COLUMNS)
 
 
 def clean_deals(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """One typed deal per deal id (first line in feed order); optionally one batch."""
     return cleaning.clean_deals(_batch(feeds(spark, data_dir), batch).deals).drop("batch_no", "feed_line")
 
 
 def coerce_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction lines typed leniently, with defaults; no line dropped."""
     return cleaning.coerce_transactions(feeds(spark, data_dir).transactions)
 
 
 def transaction_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross, discount and net amounts of every transaction line."""
     return cleaning.transaction_amounts(cleaning.coerce_transactions(feeds(spark, data_dir).transactions))
 
 
@@ -152,24 +160,29 @@ def _clean_tx(f: Feeds) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """Validated transactions with amounts, one per transaction id; optionally one batch."""
     return _clean_tx(_batch(feeds(spark, data_dir), batch))
 
 
 def etl_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and batch: lines extracted, dropped for missing keys, dropped otherwise, kept."""
     return cleaning.etl_row_counts(feeds(spark, data_dir)).orderBy("feed", "batch_no")
 
 
 def date_dimension(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """One calendar row per day between the first and last cleaned transaction date."""
     return dimensions.date_dimension(clean_transactions(spark, data_dir, batch))
 
 
 def product_dimension(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """One product row per id, described by its first cleaned transaction."""
     return dimensions.product_dimension(clean_transactions(spark, data_dir, batch)).drop("batch_no", "feed_line")
 
 
 # -- warehouse ------------------------------------------------------------------
 
 def warehouse_schema_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset the seven warehouse tables in a fresh folder, preload the seeds, report each table's shape."""
     root = scratch_dir(spark, "warehouse")
     wh = reset_tables(
         spark, root, read_table(spark, data_dir, "preload_products"), read_table(spark, data_dir, "preload_deals"),
@@ -179,6 +192,7 @@ def warehouse_schema_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_csv_export(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """Write the five staging CSV files of a cleaned extract; report the rows per file."""
     from cartlens.sources.staging import write_staging
 
     folder = scratch_dir(spark, "staging")
@@ -196,18 +210,22 @@ def _dimension_after_batches(spark: SparkSession, data_dir: str, table: str) ->
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension after loading batches 1 to 3."""
     return _dimension_after_batches(spark, data_dir, "dim_customers").drop("created_at")
 
 
 def upsert_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal dimension after the seeds and batches 1 to 3."""
     return _dimension_after_batches(spark, data_dir, "dim_deals").drop("created_at")
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension after the seeds and batches 1 to 3."""
     return _dimension_after_batches(spark, data_dir, "dim_products").drop("created_at")
 
 
 def append_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension after batches 1 to 3, gaps between batches kept."""
     return _dimension_after_batches(spark, data_dir, "dim_dates")
 
 
@@ -236,6 +254,7 @@ def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the warehouse schema rules, per table, column and rule."""
     return constraints.check_constraints(warehouse(spark, data_dir))
 
 
@@ -266,48 +285,59 @@ def warehouse_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- RFM and churn features ------------------------------------------------------
 
 def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: name, tier, last purchase, sale count, net spend and recency."""
     return rfm.rfm_base(warehouse(spark, data_dir), AS_OF)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: RFM base measures, r/f/m quintile scores and their sum."""
     return rfm.rfm_scores(warehouse(spark, data_dir), AS_OF)
 
 
 def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: recency quintile score, most recent highest, ties shared."""
     return rfm.recency_score(rfm_base(spark, data_dir)).select("customer_id", "recency_days", "r_score")
 
 
 def frequency_monetary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: frequency and monetary quintile scores from row ranks."""
     return rfm.frequency_monetary_scores(rfm_base(spark, data_dir)).select(
         "customer_id", "frequency", "monetary", "f_score", "m_score"
     )
 
 
 def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: the RFM segment label by the ordered rules."""
     return rfm.segment_labels(rfm_scores(spark, data_dir))
 
 
 def churn_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: rule-based churn risk from recency and total score."""
     return rfm.churn_risk_rules(rfm_scores(spark, data_dir))
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: churn training features and the 90-day churn label."""
     return rfm.churn_labels(warehouse(spark, data_dir), AS_OF)
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features for every customer, buyers or not."""
     return rfm.scoring_features(warehouse(spark, data_dir), AS_OF)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, churned and retained counts of the training set."""
     return rfm.class_balance(churn_labels(spark, data_dir))
 
 
 def approx_rfm_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 20/40/60/80% quantiles of recency, frequency and spend."""
     return rfm.approx_rfm_quintiles(rfm_base(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers per calendar month."""
     return rfm.approx_active_customers(warehouse(spark, data_dir))
 
 
@@ -322,42 +352,52 @@ def rfm_segmentation_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime
 # -- KPIs and reports ------------------------------------------------------------
 
 def kpis_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of lifetime KPIs (all fact rows, returns included)."""
     return kpis.kpis_lifetime(warehouse(spark, data_dir), AS_OF)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of dashboard KPIs (sales only, 90-day activity, 30-day signups)."""
     return kpis.dashboard_kpis(warehouse(spark, data_dir), AS_OF)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales revenue and orders per calendar month, oldest first."""
     return kpis.monthly_revenue(warehouse(spark, data_dir))
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales revenue and orders per product category, highest first."""
     return kpis.category_revenue(warehouse(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n best-selling (product name, category) groups by revenue."""
     return kpis.top_products(warehouse(spark, data_dir), n)
 
 
 def deal_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses and discount given per deal name, returns included."""
     return kpis.deal_usage(warehouse(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per label in the stored segment snapshot."""
     return kpis.segment_distribution(read_table(spark, data_dir, "segment_snapshot"))
 
 
 def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and mean spend, recency and frequency per stored label and risk."""
     return kpis.segment_risk_summary(read_table(spark, data_dir, "segment_snapshot"))
 
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and mean churn percent per stored risk tier."""
     return kpis.churn_summary(read_table(spark, data_dir, "prediction_snapshot"))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per stored risk tier High, Medium and Low, zeros included."""
     return kpis.risk_distribution(read_table(spark, data_dir, "prediction_snapshot"))
 
 
@@ -366,12 +406,14 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_by_city(
     spark: SparkSession, data_dir: str, city: str | None = None, limit: int = 50, offset: int = 0
 ) -> DataFrame:
+    """One page of customers of a city (any case), newest signups first."""
     return listings.customers_by_city(warehouse(spark, data_dir), city, limit, offset)
 
 
 def customers_by_segment(
     spark: SparkSession, data_dir: str, segment: str | None = None, limit: int = 100, offset: int = 0
 ) -> DataFrame:
+    """One page of customers of a feed tier, in key order."""
     return listings.customers_by_segment(warehouse(spark, data_dir), segment, limit, offset)
 
 
@@ -381,6 +423,7 @@ def _feed_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Contact fields and stored segment row for the given customer ids (by default every id the feed mentions)."""
     ids = ids if ids is not None else _feed_customer_ids(spark, data_dir)
     return listings.customer_profile(
         warehouse(spark, data_dir), read_table(spark, data_dir, "segment_snapshot"), ids
@@ -388,6 +431,7 @@ def customer_profile(spark: SparkSession, data_dir: str, ids: DataFrame | None =
 
 
 def customer_history(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Every fact row of the given customers (by default every id the feed mentions), newest first."""
     ids = ids if ids is not None else _feed_customer_ids(spark, data_dir)
     return listings.customer_history(warehouse(spark, data_dir), ids)
 
@@ -401,42 +445,51 @@ def transaction_ledger(
     limit: int = 100,
     offset: int = 0,
 ) -> DataFrame:
+    """One page of the ledger with names, optionally filtered by customer and dates."""
     return listings.transaction_ledger(warehouse(spark, data_dir), customer_id, start, end, limit, offset)
 
 
 def sales_by_category(
     spark: SparkSession, data_dir: str, category: str | None = None, start=None, end=None, limit: int = 200
 ) -> DataFrame:
+    """The latest sales of one category within optional dates."""
     return listings.sales_by_category(warehouse(spark, data_dir), category, start, end, limit)
 
 
 def rfm_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored segment snapshot with customer names."""
     return listings.rfm_listing(warehouse(spark, data_dir), read_table(spark, data_dir, "segment_snapshot"))
 
 
 def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored segment rows with names, highest score first."""
     return listings.segment_members(warehouse(spark, data_dir), read_table(spark, data_dir, "segment_snapshot"))
 
 
 def prediction_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions with names, highest probability first."""
     return listings.prediction_listing(
         warehouse(spark, data_dir), read_table(spark, data_dir, "prediction_snapshot")
     )
 
 
 def top_at_risk(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The n stored predictions with the highest probability."""
     return listings.top_at_risk(warehouse(spark, data_dir), read_table(spark, data_dir, "prediction_snapshot"), n)
 
 
 def customers_with_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with the stored RFM label and measures, NULL when absent."""
     return listings.customers_with_rfm(warehouse(spark, data_dir), read_table(spark, data_dir, "segment_snapshot"))
 
 
 def search_customers(spark: SparkSession, data_dir: str, text: str | None = "an") -> DataFrame:
+    """Customers whose name, email or city contains the text, ignoring case."""
     return listings.search_customers(warehouse(spark, data_dir), text)
 
 
 def search_transactions(spark: SparkSession, data_dir: str, text: str | None = "desk") -> DataFrame:
+    """Ledger rows whose customer, product or category contains the text, ignoring case."""
     return listings.search_transactions(warehouse(spark, data_dir), text)
 
 
@@ -478,24 +531,28 @@ def trained(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: the label and the four model features in fixed order."""
     from cartlens.operators import churn
 
     return churn.feature_matrix(_labels(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: the 80/20 train or test part, class shares preserved."""
     from cartlens.operators import churn
 
     return churn.stratified_split(_labels(spark, data_dir)).select("customer_id", "churn_label", "part")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: z-scores of the features with training-part statistics."""
     from cartlens.operators import churn
 
     return churn.standardize_features(churn.stratified_split(_labels(spark, data_dir)))
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training row: the class-balancing weight."""
     from cartlens.operators import churn
 
     train = churn.stratified_split(_labels(spark, data_dir)).filter(F.col("part") == "train")
@@ -503,32 +560,38 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and ROC AUC of deterministic stand-in scores."""
     from cartlens.operators import churn
 
     return churn.holdout_metrics(churn.stand_in_scores(_labels(spark, data_dir)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of deterministic stand-in scores."""
     from cartlens.operators import churn
 
     return churn.classification_report(churn.stand_in_scores(_labels(spark, data_dir)))
 
 
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy, ROC AUC and cross-validated AUC of the trained churn forest."""
     return trained(spark, data_dir)[1]
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and ROC AUC of each of the five stratified folds."""
     return trained(spark, data_dir)[3]
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the trained forest."""
     from cartlens.operators import churn
 
     return churn.feature_importance(trained(spark, data_dir)[0], spark)
 
 
 def score_whatif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the what-if feature rows, invalid rows flagged."""
     from cartlens.operators import churn
 
     trained(spark, data_dir)
@@ -537,12 +600,14 @@ def score_whatif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-row and bulk risk tiers of the stored probabilities."""
     from cartlens.operators import churn
 
     return churn.risk_tiers(read_table(spark, data_dir, "prediction_snapshot"))
 
 
 def select_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression against the forest by five-fold F1; the better one is chosen."""
     from cartlens.operators import churn
 
     split = trained(spark, data_dir)[2]
