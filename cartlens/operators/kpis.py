@@ -62,7 +62,8 @@ def _days(as_of, n: int) -> Column:
 def kpis_lifetime(wh, as_of: dt.date | str = AS_OF, days: int = CHURN_DAYS) -> DataFrame:
     """Ten lifetime metrics; revenue, orders, mean and discounts are over all rows, returns included."""
     f = dated_facts(wh)
-    totals = f.agg(
+    # Totals need no calendar; only the last sale per customer does.
+    totals = wh.fact_transactions.agg(
         F.sum(cents(F.col("net_amount"))).alias("_net"),
         F.count(F.lit(1)).alias("total_orders"),
         F.sum(cents(F.col("discount_amount"))).alias("_disc"),
@@ -98,7 +99,7 @@ def dashboard_kpis(wh, as_of: dt.date | str = AS_OF, days: int = CHURN_DAYS, new
     """Twelve dashboard metrics; revenue, orders, mean and discounts are over sales only."""
     f = dated_facts(wh)
     sale = ~F.col("return_flag")
-    totals = f.agg(
+    totals = wh.fact_transactions.agg(
         F.sum(F.when(sale, cents(F.col("net_amount")))).alias("_net"),
         F.count_if(sale).cast("long").alias("total_orders"),
         F.sum(F.when(sale, cents(F.col("discount_amount")))).alias("_disc"),
