@@ -14,37 +14,44 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import read_table
+from cartlens.llm.common import checkpointed, read_table
 
 # Rows that are put in order together in one task.
 PIECE_ROWS = 100_000
 
 
-def hilbert_index(coords: Column, dims: int, bits: int) -> Column:
-    """Position on the Hilbert curve of an array of ``dims`` integers below 2**bits."""
-    turns = F.array(*[F.struct(F.lit(1 << b).alias("q"), F.lit(i).alias("i")) for b in range(bits - 1, 0, -1) for i in range(dims)])
+def with_hilbert_index(cells: DataFrame, axes: list[str], bits: int, name: str = "curve") -> DataFrame:
+    """``cells`` with the position on the Hilbert curve of its ``axes``, integers below 2**bits."""
+
+    def steps(lowest: int) -> Column:
+        """Every bit from the highest down to ``lowest``, and within it every axis."""
+        return F.array(*[
+            F.struct(F.lit(1 << b).alias("q"), F.lit(i).alias("i")) for b in range(bits - 1, lowest - 1, -1) for i in range(len(axes))
+        ])
 
     def turn(x: Column, step: Column) -> Column:
         low, own = step["q"] - 1, F.get(x, step["i"])
-        set_bit = own.bitwiseAND(step["q"]) != 0
-        flip = F.when(set_bit, low).otherwise(F.get(x, F.lit(0)).bitwiseXOR(own).bitwiseAND(low))
-        return F.transform(x, lambda v, j: v.bitwiseXOR(F.when((j == 0) | ((j == step["i"]) & ~set_bit), flip).otherwise(0)))
+        has_bit = own.bitwiseAND(step["q"]) != 0
+        flip = F.when(has_bit, low).otherwise(F.get(x, F.lit(0)).bitwiseXOR(own).bitwiseAND(low))
+        return F.transform(x, lambda v, j: v.bitwiseXOR(F.when((j == 0) | ((j == step["i"]) & ~has_bit), flip).otherwise(0)))
 
     def xor_all(x: Column) -> Column:
         return F.aggregate(x, F.lit(0), lambda a, v: a.bitwiseXOR(v))
 
-    # The first axis turns with itself only when its bit is set; the flip is zero otherwise.
-    turned = F.aggregate(turns, coords, turn) if bits > 1 else coords
-    gray = F.transform(turned, lambda v, i: xor_all(F.slice(turned, F.lit(1), i + 1)))
-    levels = F.array(*[F.lit(1 << b) for b in range(bits - 1, 0, -1)]) if bits > 1 else F.array().cast("array<int>")
-    fix = F.aggregate(
-        levels, F.lit(0), lambda a, q: F.when(xor_all(turned).bitwiseAND(q) != 0, a.bitwiseXOR(q - 1)).otherwise(a)
-    )
-    places = F.array(*[F.struct(F.lit(1 << b).alias("q"), F.lit(i).alias("i")) for b in range(bits - 1, -1, -1) for i in range(dims)])
-    return F.aggregate(
-        places,
-        F.lit(0).cast("long"),
-        lambda a, p: a * 2 + F.when(F.get(gray, p["i"]).bitwiseXOR(fix).bitwiseAND(p["q"]) != 0, 1).otherwise(0),
+    def fix(a: Column, step: Column) -> Column:
+        return F.when((step["i"] == 0) & (F.col("_last").bitwiseAND(step["q"]) != 0), a.bitwiseXOR(step["q"] - 1)).otherwise(a)
+
+    def place(a: Column, step: Column) -> Column:
+        return a * 2 + F.when(F.get("_gray", step["i"]).bitwiseXOR(F.col("_fix")).bitwiseAND(step["q"]) != 0, 1).otherwise(0)
+
+    turned = F.aggregate(steps(1), F.array(*axes), turn) if bits > 1 else F.array(*axes)
+    return (
+        cells.withColumn("_turned", turned)
+        .withColumn("_gray", F.transform("_turned", lambda v, i: xor_all(F.slice("_turned", F.lit(1), i + 1))))
+        .withColumn("_last", xor_all(F.col("_turned")))
+        .withColumn("_fix", F.aggregate(steps(1), F.lit(0), fix) if bits > 1 else F.lit(0))
+        .withColumn(name, F.aggregate(steps(0), F.lit(0).cast("long"), place))
+        .drop("_turned", "_gray", "_last", "_fix")
     )
 
 
@@ -94,9 +101,9 @@ def hilbert_shards(
     cell = [f"_axis_{i}" for i in range(len(dims))]
     placed = docs.withColumns(dict(zip(cell, _axes(docs, dims, bits))))
     cells = placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"))
-    cells = cells.select(
-        *cell, F.ceil(F.col("_rows") / PIECE_ROWS).alias("_pieces"), hilbert_index(F.array(*cell), len(dims), bits).alias("curve")
-    )
+    cells = cells.select(*cell, F.ceil(F.col("_rows") / PIECE_ROWS).alias("_pieces"))
+    # Saved, because Spark would otherwise test the curve for nulls on every document.
+    cells = checkpointed(with_hilbert_index(checkpointed(cells), cell, bits))
     values = [c for c, kind in docs.dtypes if "<" not in kind and kind != "variant"]
     pieces = placed.join(F.broadcast(cells), cell).withColumn("_piece", F.pmod(F.xxhash64("doc_id"), F.col("_pieces")))
     in_order = Window.partitionBy().orderBy("curve", "_piece")
