@@ -17,9 +17,9 @@ from cartlens.llm.common import read_table, staged
 from cartlens.llm.huffman import Codebook, code_lengths
 from cartlens.session import ensure_work_dir
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 # Words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 450_000
 
 BLOCKS = (
     "file int, block int, start long, n_ids long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
@@ -88,8 +88,13 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
-    """The ids of a text and ``end_id``, as little-endian unsigned 32-bit integers; a null text is empty."""
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The narrowest little-endian type, of two or four bytes, for all ids of a tokenizer."""
+    return "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+def token_ids(text: Column, tokenizer: str, end_id: int, kind: str = "<u4") -> Column:
+    """The ids of a text and ``end_id`` as the bytes of integers of type ``kind``; a null text is empty."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -97,31 +102,31 @@ def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
         for batch in batches:
             out = []
             for i in range(0, len(batch), 256):
-                out += [np.concatenate([ids, end]).astype("<u4").tobytes() for ids in encoder(tokenizer).encode(list(batch[i : i + 256]))]
+                out += [np.concatenate([ids, end]).astype(kind).tobytes() for ids in encoder(tokenizer).encode(list(batch[i : i + 256]))]
             yield pd.Series(out, dtype=object)
 
     return encode(text)
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            own = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(counts))
-            own[: len(counts)] += counts
-            counts = own
-    used = np.flatnonzero(counts)
-    yield pd.DataFrame({"id": used, "n": counts[used]})
-
-
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``ids`` (32-bit little-endian) in ascending ``doc_id`` order, nulls first.
+def write_token_files(tokens: DataFrame, path: str, kind: str = "<u4") -> None:
+    """Write ``doc_id`` and ``ids`` (integers of type ``kind``) in ascending ``doc_id`` order, nulls first.
 
     ``path``/codes has the code length of each id, ``path``/blocks the blocks. A
     block holds whole documents of about ``BLOCK_IDS`` ids together and can be read alone.
     Every count goes into the one code; a row per distinct id reaches the driver.
     """
-    counted = tokens.select("ids").mapInPandas(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                own = np.bincount(np.frombuffer(ids, kind), minlength=len(counts))
+                own[: len(counts)] += counts
+                counts = own
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"id": used, "n": counts[used]})
+
+    counted = tokens.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
     counts[counted["id"].to_numpy(np.int64)] = counted["n"]
     lengths = code_lengths(counts)
@@ -141,7 +146,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], batch["ids"], strict=True):
                 docs.append(None if doc_id is None else int(doc_id))
-                parts.append(np.frombuffer(ids, "<u4"))
+                parts.append(np.frombuffer(ids, kind))
                 held += len(parts[-1])
                 if held >= BLOCK_IDS:
                     yield closed()
@@ -155,7 +160,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` of each document in the files."""
+    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (as ``<u4``) of each document in the files."""
     codes = spark.read.parquet(f"{path}/codes").toPandas()
     lengths = np.zeros(int(codes["id"].max()) + 1 if len(codes) else 1, np.uint8)
     lengths[codes["id"].to_numpy(np.int64)] = codes["length"]
@@ -194,8 +199,8 @@ def encoded_documents(
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = path or f"{ensure_work_dir(spark)}/tokens-{uuid.uuid4().hex}"
-    docs = read_table(spark, data_dir, "documents")
-    write_token_files(staged(docs.select("doc_id", token_ids(F.col("text"), tokenizer, end_id).alias("ids"))), path)
+    docs, kind = read_table(spark, data_dir, "documents"), id_type(tokenizer, end_id)
+    write_token_files(staged(docs.select("doc_id", token_ids(F.col("text"), tokenizer, end_id, kind).alias("ids"))), path, kind)
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
