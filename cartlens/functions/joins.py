@@ -1,17 +1,4 @@
-"""Join helpers: size-checked broadcasts and a hot-key split for skewed keys.
-
-Two rules hold throughout the library:
-
-* an explicit ``broadcast`` hint is given only to frames whose size is bounded
-  by construction (one row per partition, the rows of a few hot keys); every
-  other join is left to the planner, which broadcasts a side only when its
-  measured size (file statistics, or shuffle statistics under adaptive
-  execution) is below ``spark.sql.autoBroadcastJoinThreshold``, and otherwise
-  uses a sort-merge join;
-* a join key that may hold a large share of the rows (the house account holds
-  about a tenth of all sales) is split off: its rows join a broadcast of the
-  few matching rows of the other side, and only the remaining rows shuffle.
-"""
+"""Keeping the first row per key without sending every copy through the shuffle."""
 
 from __future__ import annotations
 
@@ -20,75 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, min_rows: int = 1000) -> list:
-    """Values of ``key`` holding at least ``min_share`` of the rows (and ``min_rows``).
-
-    One job computes the per-value counts (a map-side combined aggregate), keeps
-    the ``1 / min_share`` largest, and the total row count. At most that many
-    values can reach the share, so the list brought to the driver has a fixed bound.
-    """
-    top_n = int(1 / min_share) + 1
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.filter(F.col(key).isNotNull()).orderBy(F.desc("_n")).limit(top_n)
-    top = top.select(F.col(key).cast("string").alias("_value"), F.col(key).alias("_key"), "_n", F.lit(False).alias("_total"))
-    total = df.agg(F.count(F.lit(1)).alias("_n")).select(
-        F.lit(None).cast("string").alias("_value"), F.lit(None).cast(df.schema[key].dataType).alias("_key"),
-        "_n", F.lit(True).alias("_total"),
-    )
-    rows = top.unionByName(total).collect()
-    n = sum(r["_n"] for r in rows if r["_total"])
-    threshold = max(min_rows, int(n * min_share))
-    return [r["_key"] for r in rows if not r["_total"] and r["_n"] >= threshold]
-
-
-def hot_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.01, min_rows: int = 1000) -> dict:
-    """``hot_keys`` for several columns of one frame in a single job, as text values per column."""
-    top_n = int(1 / min_share) + 1
-    parts = []
-    for c in columns:
-        counts = df.groupBy(F.col(c).cast("string").alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-        top = counts.filter(F.col("_value").isNotNull()).orderBy(F.desc("_n")).limit(top_n)
-        parts.append(top.select(F.lit(c).alias("_col"), "_value", "_n"))
-    out = df.agg(F.count(F.lit(1)).alias("_n")).select(
-        F.lit(None).cast("string").alias("_col"), F.lit(None).cast("string").alias("_value"), "_n"
-    )
-    for p in parts:
-        out = out.unionByName(p)
-    rows = out.collect()
-    n = sum(r["_n"] for r in rows if r["_col"] is None)
-    threshold = max(min_rows, int(n * min_share))
-    return {c: [r["_value"] for r in rows if r["_col"] == c and r["_n"] >= threshold] for c in columns}
-
-
-def skew_aware_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    skew_column: str | None = None,
-    hot: Sequence | None = None,
-    min_share: float = 0.01,
-) -> DataFrame:
-    """Join ``left`` to ``right`` on the equi-keys ``on``, splitting hot values off.
-
-    Hot values are those of ``skew_column`` (the first key by default) that hold
-    at least ``min_share`` of the left rows. ``right`` must hold at most a few rows
-    per key (a dimension or a deduplicated table), so its rows for the hot values
-    are few and are broadcast. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    skew_column = skew_column or keys[0]
-    if hot is None:
-        hot = hot_keys(left, skew_column, min_share=min_share)
-    if not hot:
-        return left.join(right, keys, how)
-    is_hot = F.col(skew_column).isin(list(hot))
-    hot_part = left.filter(is_hot).join(F.broadcast(right.filter(is_hot)), keys, how)
-    cold_left = left.filter(~is_hot | F.col(skew_column).isNull())
-    cold_part = cold_left.join(right.filter(~is_hot), keys, how)
-    return hot_part.unionByName(cold_part)
-
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, per ``keys``, the row that comes first in ``order`` (ascending).

@@ -136,8 +136,8 @@ def balanced_class_weights(train: DataFrame) -> DataFrame:
 def forest(max_bins: int = 256) -> RandomForestClassifier:
     """200 trees, depth 8, sqrt feature sampling, weighted, seed 42.
 
-    Spark has no "minimum rows to split"; two rows per child is the nearest
-    setting to a five-row minimum for a split.
+    Spark has no "minimum rows to split"; three rows per child is the least
+    that never splits a node of fewer than five.
     """
     return RandomForestClassifier(
         featuresCol="scaled",
@@ -145,7 +145,7 @@ def forest(max_bins: int = 256) -> RandomForestClassifier:
         weightCol="weight",
         numTrees=200,
         maxDepth=8,
-        minInstancesPerNode=2,
+        minInstancesPerNode=3,
         featureSubsetStrategy="sqrt",
         maxBins=max_bins,
         seed=SEED,
@@ -159,8 +159,8 @@ def churn_pipeline(classifier=None) -> Pipeline:
 
 
 def training_rows(labels: DataFrame) -> DataFrame:
-    """Labelled rows with features as doubles and the label as a double."""
-    return feature_columns(labels).withColumn("label_d", F.col(LABEL).cast("double"))
+    """Labelled rows with features as doubles."""
+    return feature_columns(labels)
 
 
 def fit(train: DataFrame, classifier=None) -> PipelineModel:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.joins import first_by_order, skew_aware_join
+from cartlens.functions.joins import first_by_order
 from cartlens.functions.parsing import (
     decimal_number,
     iso_date,
@@ -170,10 +170,9 @@ def require_transaction_keys(tx: DataFrame) -> DataFrame:
     )
 
 
-def filter_known_customers(tx: DataFrame, customers: DataFrame, hot=None) -> DataFrame:
+def filter_known_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:
     """Keep rows whose customer id is an id of ``customers`` (exact match)."""
-    ids = customers.select("customer_id")
-    return skew_aware_join(tx, ids, "customer_id", "left_semi", hot=hot)
+    return tx.join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
 def null_unknown_deals(tx: DataFrame, deals: DataFrame) -> DataFrame:
@@ -183,21 +182,20 @@ def null_unknown_deals(tx: DataFrame, deals: DataFrame) -> DataFrame:
     return joined.withColumn("deal_id", F.col("_known_deal")).drop("_known_deal")
 
 
-def clean_transactions(raw: DataFrame, customers: DataFrame, deals: DataFrame, hot_customers=None) -> DataFrame:
+def clean_transactions(raw: DataFrame, customers: DataFrame, deals: DataFrame) -> DataFrame:
     """Validated transactions with amounts, first surviving line per transaction id.
 
     ``customers`` and ``deals`` are the cleaned customers and deals of the same
     extract. Deduplication comes last, so a rejected line never hides a valid repeat.
-    ``hot_customers`` may list customer ids known to carry many lines.
     """
     tx = with_amounts(coerce_transactions(raw))
     tx = require_transaction_keys(tx)
-    tx = filter_known_customers(tx, customers, hot_customers)
+    tx = filter_known_customers(tx, customers)
     tx = null_unknown_deals(tx, deals)
     return first_by_order(tx.select(*TRANSACTION_COLUMNS), ["transaction_id"], FEED_ORDER)
 
 
-def etl_row_counts(feeds, batches: list[int] | None = None, hot_customers=None) -> DataFrame:
+def etl_row_counts(feeds, batches: list[int] | None = None) -> DataFrame:
     """Per feed and batch: rows extracted, dropped for missing keys, dropped otherwise, kept.
 
     Each batch is cleaned on its own, as the warehouse load does. All counts are
@@ -238,9 +236,7 @@ def etl_row_counts(feeds, batches: list[int] | None = None, hot_customers=None)
         .distinct()
     )
     with_keys = require_transaction_keys(t_coerced).select("batch_no", "customer_id", "transaction_id")
-    known = skew_aware_join(
-        with_keys, clean_ids, ["batch_no", "customer_id"], "left_semi", skew_column="customer_id", hot=hot_customers
-    )
+    known = with_keys.join(clean_ids, ["batch_no", "customer_id"], "left_semi")
     t_kept = known.groupBy("batch_no").agg(F.count_distinct("transaction_id").alias("kept"))
     transactions = t_counts.join(t_kept, "batch_no", "left").withColumn("feed", F.lit("transactions"))
 
@@ -256,3 +252,44 @@ def etl_row_counts(feeds, batches: list[int] | None = None, hot_customers=None)
         F.col("dropped_other").cast("long"),
         F.col("kept").cast("long"),
     )
+
+
+def rejected_lines(feeds) -> DataFrame:
+    """Every feed line that the batch-by-batch load discards, with the first reason that applies.
+
+    In order: ``missing key``, ``unknown customer``, ``repeated`` (an earlier line of the batch with that id
+    passed the checks so far), ``missing product`` and ``already loaded`` (by an earlier batch).
+    Customers and deals that a later batch sends again are updates, not rejected.
+    """
+    def repeated(lines: DataFrame, key: str, passed: Column) -> DataFrame:
+        first = lines.where(passed).groupBy("batch_no", key).agg(F.min("feed_line").alias("_first"))
+        return lines.join(first, ["batch_no", key], "left")
+
+    def rejected(lines: DataFrame, feed: str, key: str, reason: Column) -> DataFrame:
+        found = lines.select(F.lit(feed).alias("feed"), "feed_line", "batch_no", F.col(key).alias("record_id"), reason.alias("reason"))
+        return found.where(F.col("reason").isNotNull())
+
+    again = F.col("feed_line") > F.col("_first")
+    complete = F.col("customer_id").isNotNull() & F.col("email").isNotNull()
+    customers = normalize_customers(feeds.customers).select("feed_line", "batch_no", "customer_id", "email")
+    ids = customers.where(complete).select("batch_no", "customer_id").distinct().withColumn("_known", F.lit(True))
+    known_deal = F.col("deal_id").isNotNull()
+    deals = repeated(feeds.deals.select("feed_line", "batch_no", "deal_id"), "deal_id", known_deal)
+
+    sales = coerce_transactions(feeds.transactions).select(
+        "feed_line", "batch_no", "transaction_id", "customer_id", "transaction_date", "product_id"
+    )
+    keyed = F.col("transaction_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+    sales = repeated(sales.join(ids, ["batch_no", "customer_id"], "left"), "transaction_id", keyed & F.col("_known").isNotNull())
+    loaded = sales.where(keyed & F.col("_known").isNotNull() & ~again & F.col("product_id").isNotNull())
+    loaded = loaded.groupBy("transaction_id").agg(F.min("batch_no").alias("_loaded"))
+    sales = sales.join(loaded, "transaction_id", "left")
+    reasons = (
+        F.when(~keyed, "missing key").when(F.col("_known").isNull(), "unknown customer").when(again, "repeated")
+        .when(F.col("product_id").isNull(), "missing product").when(F.col("_loaded") < F.col("batch_no"), "already loaded")
+    )
+    return (
+        rejected(repeated(customers, "customer_id", complete), "customers", "customer_id", F.when(~complete, "missing key").when(again, "repeated"))
+        .unionByName(rejected(deals, "deals", "deal_id", F.when(~known_deal, "missing key").when(again, "repeated")))
+        .unionByName(rejected(sales, "transactions", "transaction_id", reasons))
+    )

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.joins import first_by_order, skew_aware_join
+from cartlens.functions.joins import first_by_order
 from cartlens.functions.parsing import timestamp_literal
 from cartlens.functions.ranking import arrival_key, ordinal_row_number
 from cartlens.sources.catalog import with_columns_cast
@@ -172,21 +172,18 @@ def resolve_fact_keys(
     products: DataFrame,
     dates: DataFrame,
     deals: DataFrame,
-    hot_customers: Sequence | None = None,
-    hot_products: Sequence | None = None,
 ) -> DataFrame:
     """Map natural ids to surrogate keys; rows with no customer, product or date are dropped.
 
-    Dates and deals are small; the planner broadcasts them from their measured
-    size. Customers and products are joined with hot values split off, since one
-    customer or one product may carry a large share of all lines.
+    The lines pass through each join once. One customer or product may carry a
+    large share of them; adaptive execution splits such a partition.
     """
     c = customers.select("customer_id", "customer_key")
     p = products.select("product_id", "product_key")
     d = dates.select(F.col("full_date").alias("transaction_date"), "date_key")
     k = deals.select("deal_id", "deal_key").filter(F.col("deal_id").isNotNull())
-    out = skew_aware_join(tx, c, "customer_id", "inner", hot=hot_customers)
-    out = skew_aware_join(out, p, "product_id", "inner", hot=hot_products)
+    out = tx.join(c, "customer_id", "inner")
+    out = out.join(p, "product_id", "inner")
     out = out.join(d, "transaction_date", "inner")
     out = out.join(k, "deal_id", "left")
     return out
@@ -221,6 +218,6 @@ def fact_view(wh) -> DataFrame:
     p = wh.dim_products.select("product_key", "product_id")
     d = wh.dim_dates.select("date_key", F.col("full_date").alias("transaction_date"))
     k = wh.dim_deals.select("deal_key", "deal_id")
-    out = skew_aware_join(f, c, "customer_key", "left")
-    out = skew_aware_join(out, p, "product_key", "left")
+    out = f.join(c, "customer_key", "left")
+    out = out.join(p, "product_key", "left")
     return out.join(d, "date_key", "left").join(k, "deal_key", "left")

@@ -30,9 +30,8 @@ def from_cents(c: Column) -> Column:
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact integer division of a >= 0 by b > 0 (the remainder is taken off first)."""
-    a, b = a.cast("long"), b.cast("long")
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """Exact integer division of a >= 0 by b > 0."""
+    return F.call_function("div", a.cast("long"), b.cast("long"))
 
 
 def round_ratio(num: Column, den: Column) -> Column:

@@ -15,34 +15,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.functions.joins import hot_values
 from cartlens.functions.ranking import arrival_key
 from cartlens.operators import cleaning, dimensions
 from cartlens.sources.feeds import Feeds, spread
 from cartlens.sources.staging import write_staging
-from cartlens.sources.warehouse import TABLES, Warehouse, reset_tables
+from cartlens.sources.warehouse import ETL_COUNTS, ETL_ROW_COUNTS, TABLES, Warehouse, reset_tables
 
-ETL_COUNTS = "etl_row_counts"
 
 
 class BatchLoad:
-    """The cleaned frames of one batch, computed once and reused by every table.
+    """The cleaned frames of one batch, computed once and reused by every table."""
 
-    ``hot`` lists, per column, customer and product ids that carry a large
-    share of the batch's lines; they are found once per batch and reused by
-    every join on those columns.
-    """
-
-    def __init__(self, feeds: Feeds, hot: dict | None = None):
-        if hot is None:
-            hot = hot_values(feeds.transactions, ["customer_id", "product_id"])
-        self.hot = hot
+    def __init__(self, feeds: Feeds):
         # Checkpoints (in the session's shared checkpoint folder) cut the cleaning
         # lineage: every later query of the load starts from these files.
         self.customers = cleaning.clean_customers(feeds.customers).checkpoint(eager=True)
         self.deals = cleaning.clean_deals(feeds.deals).checkpoint(eager=True)
         self.transactions = cleaning.clean_transactions(
-            spread(feeds.transactions), self.customers, self.deals, hot_customers=hot["customer_id"]
+            spread(feeds.transactions), self.customers, self.deals
         ).checkpoint(eager=True)
         self.dates = dimensions.date_dimension(self.transactions)
         self.products = dimensions.product_dimension(self.transactions).checkpoint(eager=True)
@@ -62,9 +52,6 @@ class BatchLoad:
             out = out.unionByName(p)
         return {r["frame"]: (r["lo"], r["hi"]) for r in out.collect()}
 
-    def release(self) -> None:
-        """Nothing is held in memory; checkpoint files are cleaned up with the session."""
-
 
 KEYS = {
     "dim_customers": "customer_key",
@@ -103,48 +90,46 @@ def load_batch(
     label = label or f"batch-{batch_no}"
     batch_feeds = feeds.batch(batch_no)
     cleaned = BatchLoad(batch_feeds)
-    try:
-        if staging_dir is not None:
-            write_staging(cleaned, f"{staging_dir}/batch={batch_no}")
-        bounds = cleaned.bounds()
-        start = current_max_keys(wh)
-        cat = wh.catalog
-        staged = []
-
-        def stage(name, frame, mode, schema=None):
-            staged_name, version, back = cat.stage(name, frame, schema)
-            staged.append((staged_name, version, mode))
-            return back
-
-        dim_deals = stage("dim_deals", dimensions.upsert_deals(
-            wh.dim_deals, cleaned.deals, run_ts, start=start["dim_deals"], bounds=bounds["deals"]
-        ), "replace", TABLES["dim_deals"])
-        dim_customers = stage("dim_customers", dimensions.upsert_customers(
-            wh.dim_customers, cleaned.customers, run_ts, start=start["dim_customers"], bounds=bounds["customers"]
-        ), "replace", TABLES["dim_customers"])
-        dim_products = stage("dim_products", dimensions.upsert_products(
-            wh.dim_products, cleaned.products, run_ts, start=start["dim_products"], bounds=bounds["products"]
-        ), "replace", TABLES["dim_products"])
-        dim_dates = stage("dim_dates", dimensions.append_dates(
-            wh.dim_dates, cleaned.dates, start=start["dim_dates"], bounds=bounds["days"]
-        ), "replace", TABLES["dim_dates"])
-        with_product = cleaned.transactions.filter(F.col("product_id").isNotNull())
-        keyed = dimensions.resolve_fact_keys(
-            with_product, dim_customers, dim_products, dim_dates, dim_deals,
-            hot_customers=cleaned.hot["customer_id"], hot_products=cleaned.hot["product_id"],
-        )
-        facts = stage("fact_transactions", dimensions.append_facts(
-            wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"]
-        ), "append", TABLES["fact_transactions"])
-        stage(ETL_COUNTS, cleaning.etl_row_counts(batch_feeds, hot_customers=cleaned.hot["customer_id"]), "append")
-        if derived is not None:
-            dims = {"dim_customers": dim_customers, "dim_products": dim_products, "dim_dates": dim_dates,
-                    "dim_deals": dim_deals}
-            for name, (frame, mode) in derived(wh, facts, dims).items():
-                stage(name, frame, mode)
-        cat.commit_staged(step, label, staged)
-    finally:
-        cleaned.release()
+    if staging_dir is not None:
+        write_staging(cleaned, f"{staging_dir}/batch={batch_no}")
+    bounds = cleaned.bounds()
+    start = current_max_keys(wh)
+    cat = wh.catalog
+    staged = []
+
+    def stage(name, frame, mode, schema=None):
+        staged_name, version, back = cat.stage(name, frame, schema)
+        staged.append((staged_name, version, mode))
+        return back
+
+    dim_deals = stage("dim_deals", dimensions.upsert_deals(
+        wh.dim_deals, cleaned.deals, run_ts, start=start["dim_deals"], bounds=bounds["deals"]
+    ), "replace", TABLES["dim_deals"])
+    dim_customers = stage("dim_customers", dimensions.upsert_customers(
+        wh.dim_customers, cleaned.customers, run_ts, start=start["dim_customers"], bounds=bounds["customers"]
+    ), "replace", TABLES["dim_customers"])
+    dim_products = stage("dim_products", dimensions.upsert_products(
+        wh.dim_products, cleaned.products, run_ts, start=start["dim_products"], bounds=bounds["products"]
+    ), "replace", TABLES["dim_products"])
+    dim_dates = stage("dim_dates", dimensions.append_dates(
+        wh.dim_dates, cleaned.dates, start=start["dim_dates"], bounds=bounds["days"]
+    ), "replace", TABLES["dim_dates"])
+    with_product = cleaned.transactions.filter(F.col("product_id").isNotNull())
+    keyed = dimensions.resolve_fact_keys(
+        with_product, dim_customers, dim_products, dim_dates, dim_deals
+    )
+    facts = stage("fact_transactions", dimensions.append_facts(
+        wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"]
+    ), "append", TABLES["fact_transactions"])
+    # Loading a batch again replaces its counts.
+    earlier = cat.read_or_empty(ETL_COUNTS, ETL_ROW_COUNTS).where(F.col("batch_no") != batch_no)
+    stage(ETL_COUNTS, earlier.unionByName(cleaning.etl_row_counts(batch_feeds)), "replace", ETL_ROW_COUNTS)
+    if derived is not None:
+        dims = {"dim_customers": dim_customers, "dim_products": dim_products, "dim_dates": dim_dates,
+                "dim_deals": dim_deals}
+        for name, (frame, mode) in derived(wh, facts, dims).items():
+            stage(name, frame, mode)
+    cat.commit_staged(step, label, staged)
 
 
 def run_etl(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import timestamp_literal
-from cartlens.operators import cleaning, constraints, dimensions, kpis, listings, rfm
+from cartlens.operators import cleaning, constraints, dimensions, kpis, listings, loyalty, rfm
 from cartlens.plans import etl
 from cartlens.session import ensure_work_dir
 from cartlens.sources.feeds import Feeds, read_feeds
@@ -79,8 +79,22 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and time of change of every file at ``path``, in any file system that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(where, True)
+    states = []
+    while found.hasNext():
+        f = found.next()
+        states.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(states)
+
+
 def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{CODE_DIGEST}".encode()).hexdigest()[:16]
+    """The warehouse folder for the input files as they are now; new or changed files lead to another one."""
+    tables = ("customer_feed", "transaction_feed", "deal_feed", "preload_products", "preload_deals")
+    files = [f for t in tables for f in file_states(spark, table_path(data_dir, t))]
+    digest = hashlib.sha1(f"{files}|{CODE_DIGEST}".encode()).hexdigest()[:16]
     return f"{ensure_work_dir(spark)}/cartlens/warehouse-{digest}"
 
 
@@ -169,6 +183,11 @@ def etl_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.etl_row_counts(feeds(spark, data_dir)).orderBy("feed", "batch_no")
 
 
+def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that the warehouse load discards, with the reason, to be corrected at their source."""
+    return cleaning.rejected_lines(feeds(spark, data_dir))
+
+
 def date_dimension(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
     """One calendar row per day between the first and last cleaned transaction date."""
     return dimensions.date_dimension(clean_transactions(spark, data_dir, batch))
@@ -197,11 +216,8 @@ def staging_csv_export(spark: SparkSession, data_dir: str, batch: int | None = N
 
     folder = scratch_dir(spark, "staging")
     cleaned = etl.BatchLoad(_batch(feeds(spark, data_dir), batch))
-    try:
-        frames = write_staging(cleaned, folder)
-        rows = [(name, frame.count()) for name, frame in frames.items()]
-    finally:
-        cleaned.release()
+    frames = write_staging(cleaned, folder)
+    rows = [(name, frame.count()) for name, frame in frames.items()]
     return spark.createDataFrame(rows, "file string, rows bigint")
 
 
@@ -655,3 +671,26 @@ def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers per RFM segment label, computed from the loaded warehouse, largest first."""
     scores = rfm.rfm_scores(warehouse(spark, data_dir), AS_OF)
     return kpis.segment_distribution(rfm.segments(scores))
+
+
+# -- customers and deals over time -------------------------------------------------
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Net spend per month since signup of every buyer, with the buyer's rank."""
+    return loyalty.customer_lifetime_value(warehouse(spark, data_dir), as_of)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and for how much."""
+    return loyalty.cohort_retention(warehouse(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Which customers rose, fell, joined or left since the stored segmentation."""
+    fresh = rfm.segments(rfm.rfm_scores(warehouse(spark, data_dir), as_of))
+    return loyalty.segment_migration(read_table(spark, data_dir, "segment_snapshot"), fresh)
+
+
+def deal_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and discount of each deal inside and outside its dates, and sales that miss its terms."""
+    return loyalty.deal_effectiveness(warehouse(spark, data_dir))

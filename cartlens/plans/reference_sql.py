@@ -497,3 +497,42 @@ CUSTOMERS_WITH_RFM_SQL = _w(
     _LATEST_SEG + " SELECT c.customer_id, " + _NAME + " AS name, c.email, c.city, c.segment, s.segment_label, "
     "s.recency_days, s.frequency, s.monetary FROM dim_customers c LEFT JOIN ls s USING (customer_id)"
 )
+
+_SHARE = "(CASE WHEN {n} < 0 THEN -1 ELSE 1 END * ((2 * abs({n}) + {d}) // (2 * {d})) / 100.0)"
+
+CUSTOMER_LIFETIME_VALUE_SQL = "WITH " + _WAREHOUSE + """, spend AS (
+    SELECT customer_id, sum(net_amount) AS net_spend FROM facts WHERE NOT return_flag GROUP BY 1),
+  tenure AS (SELECT customer_id, signup_date, greatest(1, datediff('month', signup_date, DATE '2026-07-01'))
+      * CASE WHEN signup_date IS NOT NULL THEN 1 END AS tenure_months, net_spend,
+      (net_spend * 100)::BIGINT AS c FROM spend JOIN dim_customers USING (customer_id)),
+  value AS (SELECT *, """ + _SHARE.format(n="c", d="tenure_months") + """ AS monthly_value FROM tenure)
+SELECT customer_id, signup_date, tenure_months, net_spend, monthly_value,
+  CASE WHEN monthly_value IS NOT NULL THEN rank() OVER (ORDER BY monthly_value DESC NULLS LAST) END AS value_rank FROM value"""
+
+COHORT_RETENTION_SQL = "WITH " + _WAREHOUSE + """, monthly AS (
+    SELECT customer_id, date_trunc('month', transaction_date)::DATE AS m, net_amount FROM facts WHERE NOT return_flag),
+  cohort AS (SELECT customer_id, min(m) AS cohort_month FROM monthly GROUP BY 1),
+  size AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1),
+  months AS (SELECT cohort_month, datediff('month', cohort_month, m) AS months_since, count(DISTINCT customer_id) AS buyers,
+      sum(net_amount) AS revenue FROM monthly JOIN cohort USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_size, buyers, """ + _SHARE.format(n="(10000 * buyers)", d="cohort_size") + """ AS retention_pct, revenue
+FROM months JOIN size USING (cohort_month)"""
+
+SEGMENT_MIGRATION_SQL = "WITH new AS (" + RFM_SEGMENTATION_RUN_SQL + """), old AS (
+    SELECT * FROM segment_snapshot QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY computed_at DESC, id DESC) = 1)
+SELECT coalesce(o.customer_id, n.customer_id) AS customer_id, o.segment_label AS old_segment, n.segment_label AS new_segment,
+  o.rfm_score AS old_score, n.rfm_score AS new_score,
+  CASE WHEN o.customer_id IS NULL THEN 'joined' WHEN n.customer_id IS NULL THEN 'left' WHEN n.rfm_score > o.rfm_score THEN 'up'
+    WHEN n.rfm_score < o.rfm_score THEN 'down' ELSE 'same' END AS movement
+FROM old o FULL JOIN new n ON o.customer_id = n.customer_id"""
+
+DEAL_EFFECTIVENESS_SQL = "WITH " + _WAREHOUSE + """, s AS (
+    SELECT f.*, f.transaction_date >= coalesce(d.start_date, DATE '0001-01-01') AND f.transaction_date <= coalesce(d.end_date, DATE '9999-12-31') AS i,
+      NOT (d.category IS NULL OR lower(trim(d.category)) = 'all' OR coalesce(lower(trim(d.category)) = lower(trim(p.category)), false)) AS wrong,
+      coalesce(f.gross_amount < d.min_purchase, false) AS below
+    FROM facts f JOIN dim_deals d ON f.deal_id = d.deal_id LEFT JOIN dim_products p ON f.product_id = p.product_id WHERE NOT f.return_flag)
+SELECT d.deal_id, any_value(d.deal_name) AS deal_name, count(*) FILTER (i) AS sales_inside, count(*) FILTER (NOT i) AS sales_outside,
+  coalesce(sum(net_amount) FILTER (i), 0) AS revenue_inside, coalesce(sum(net_amount) FILTER (NOT i), 0) AS revenue_outside,
+  coalesce(sum(discount_amount) FILTER (i), 0) AS discount_inside, coalesce(sum(discount_amount) FILTER (NOT i), 0) AS discount_outside,
+  count(*) FILTER (wrong) AS wrong_category, count(*) FILTER (below) AS below_minimum
+FROM dim_deals d LEFT JOIN s ON d.deal_id = s.deal_id GROUP BY d.deal_id"""

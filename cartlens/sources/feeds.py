@@ -10,6 +10,7 @@ Feeds can be Parquet tables (the default) or headed CSV exports.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,15 +76,64 @@ def spread(df: DataFrame, key: str = "feed_line") -> DataFrame:
     return df.repartition(parallelism, key)
 
 
+# Columns that an export may leave out.
+OPTIONAL = ("phone", "deal_id")
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType, batch_no: int = 1) -> DataFrame:
+    """Read one feed from headed comma-separated files, matching columns by name.
+
+    Cells may be quoted, with quotes doubled and line breaks inside; backslashes are
+    plain text, and every cell is read as text. Columns that ``schema`` doesn't know are ignored; a
+    missing one is an error, but for those in ``OPTIONAL``, which read as NULL (the deal feed needs its ``deal_id``).
+    Without position columns of its own, an export is batch ``batch_no`` and its
+    lines count from 1 in the order of the records, files by name.
+    """
+    raw = (
+        spark.read.options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .option("enforceSchema", False)
+        .csv(path)
+    )
+    wanted = [f.name for f in schema.fields if f not in _POSITION]
+    may_lack = OPTIONAL if "transaction_id" in wanted or "customer_id" in wanted else ()
+    lacking = [c for c in wanted if c not in raw.columns]
+    if required := [c for c in lacking if c not in may_lack]:
+        raise ValueError(f"{path} has no column {', '.join(required)}")
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in lacking})
+    if "feed_line" not in raw.columns:
+        at = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+        # One row for each file.
+        files = at.groupBy("_file").agg(F.min("_at").alias("first"), F.count(F.lit(1)).alias("rows")).orderBy("_file").collect()
+        starts, before = [], 0
+        for f in files:
+            starts.append((f["_file"], before - f["first"] + 1))
+            before += f["rows"]
+        shift = spark.createDataFrame(starts, "_file string, _shift long")
+        raw = at.join(F.broadcast(shift), "_file").withColumn("feed_line", F.col("_at") + F.col("_shift"))
+    if "batch_no" not in raw.columns:
+        raw = raw.withColumn("batch_no", F.lit(batch_no))
+    return extract(raw, schema)
+
+
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one feed with the all-text ``schema``."""
-    reader = spark.read.schema(schema)
+    """Read one feed with the all-text ``schema``, from a table or from comma-separated exports (``csv``)."""
     if fmt == "csv":
-        # Keep every cell as written: no quote-stripped spaces, no NaN guessing.
-        raw = reader.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
-    else:
-        raw = reader.format(fmt).load(path)
-    return extract(raw, schema)
+        return read_export(spark, path, schema)
+    return extract(spark.read.schema(schema).format(fmt).load(path), schema)
+
+
+def import_exports(spark: SparkSession, paths: dict[tuple[str, int], str]) -> DataFrame:
+    """The records of several exports, given by feed (``customers``, ``transactions`` or ``deals``) and batch.
+
+    Returns ``feed``, ``batch_no``, ``record_no`` and ``fields``, the cells in the feed's own column order.
+    """
+    schemas = {"customers": CUSTOMER_FEED, "transactions": TRANSACTION_FEED, "deals": DEAL_FEED}
+    found = []
+    for (feed, batch_no), path in paths.items():
+        rows = read_export(spark, path, schemas[feed], batch_no)
+        cells = F.array(*[f.name for f in schemas[feed].fields if f not in _POSITION])
+        found.append(rows.select(F.lit(feed).alias("feed"), "batch_no", F.col("feed_line").alias("record_no"), cells.alias("fields")))
+    return reduce(DataFrame.unionByName, found)
 
 
 @dataclass(frozen=True)

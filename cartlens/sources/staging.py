@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Headed files whose text keeps its white space, NULL written as \N and '' as "".
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
+# Headed files whose text keeps its white space, quotes (doubled) and line breaks. NULL is an
+# empty cell and '' a quoted one; on reading, a text that no file has stands for the empty cell.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00empty cell", "emptyValue": "", "multiLine": True}
 
 STAGING_FILES = ("customers", "deals", "transactions", "dim_dates", "dim_products")
 
@@ -22,10 +23,10 @@ def staging_frames(cleaned) -> dict[str, DataFrame]:
     """The five staging frames of a cleaned extract, by file name."""
     return {
         "customers": cleaned.customers,
-        "deals": cleaned.deals,
+        "deals": cleaned.deals.drop("batch_no", "feed_line"),
         "transactions": cleaned.transactions,
         "dim_dates": cleaned.dates,
-        "dim_products": cleaned.products,
+        "dim_products": cleaned.products.drop("batch_no", "feed_line"),
     }
 
 

@@ -47,15 +47,21 @@ FACT_TRANSACTIONS = _schema(
     ("created_at", TS),
 )
 CUSTOMER_SEGMENTS = _schema(
-    ("id", L), ("customer_id", S), ("recency_days", I), ("frequency", I), ("monetary", T.DecimalType(10, 2)),
+    ("id", L), ("customer_id", S), ("recency_days", I), ("frequency", I), ("monetary", MONEY),
     ("rfm_score", T.DecimalType(5, 2)), ("segment_label", S), ("churn_risk", S), ("computed_at", TS),
 )
 CHURN_PREDICTIONS = _schema(
     ("id", L), ("customer_id", S), ("recency", T.DecimalType(10, 2)), ("frequency", T.DecimalType(10, 2)),
-    ("monetary", T.DecimalType(10, 2)), ("churn_probability", T.DecimalType(5, 4)), ("churn_label", I),
+    ("monetary", MONEY), ("churn_probability", T.DecimalType(5, 4)), ("churn_label", I),
     ("risk_category", S), ("predicted_at", TS),
 )
 
+# Rows per feed and batch, kept beside the seven tables.
+ETL_COUNTS = "etl_row_counts"
+ETL_ROW_COUNTS = _schema(
+    ("feed", S), ("batch_no", I), ("extracted", L), ("dropped_missing_keys", L), ("dropped_other", L), ("kept", L),
+)
+
 # The seven tables in creation order.
 TABLES: dict[str, T.StructType] = {
     "dim_customers": DIM_CUSTOMERS,
@@ -116,6 +122,7 @@ def reset_tables(
     for name, schema in TABLES.items():
         frame = {"dim_products": products, "dim_deals": deals}.get(name, spark.createDataFrame([], schema))
         writes[name] = (frame.coalesce(1), "replace")
+    writes[ETL_COUNTS] = (spark.createDataFrame([], ETL_ROW_COUNTS).coalesce(1), "replace")
     wh = Warehouse(spark, root)
     wh.catalog.commit(0, "reset", writes)
     return wh

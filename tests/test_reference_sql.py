@@ -66,6 +66,10 @@ CASES = {
     "segment_members": (jobs.segment_members, ref.SEGMENT_MEMBERS_SQL, True),
     "prediction_listing": (jobs.prediction_listing, ref.PREDICTION_LISTING_SQL, True),
     "top_at_risk": (jobs.top_at_risk, ref.TOP_AT_RISK_SQL, True),
+    "customer_lifetime_value": (jobs.customer_lifetime_value, ref.CUSTOMER_LIFETIME_VALUE_SQL, False),
+    "cohort_retention": (jobs.cohort_retention, ref.COHORT_RETENTION_SQL, False),
+    "segment_migration": (jobs.segment_migration, ref.SEGMENT_MIGRATION_SQL, False),
+    "deal_effectiveness": (jobs.deal_effectiveness, ref.DEAL_EFFECTIVENESS_SQL, False),
     "customers_with_rfm": (jobs.customers_with_rfm, ref.CUSTOMERS_WITH_RFM_SQL, False),
 }
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
 from cartlens.plans import etl, jobs
 from cartlens.plans.runs import TRAINING_FILE_SCHEMA, read_training_set, write_training_set
 from cartlens.sources.staging import read_staging, write_staging
@@ -12,14 +17,15 @@ from cartlens.sources.warehouse import TABLES
 
 def test_staging_files_read_back_the_same_rows(spark, sf001):
     cleaned = etl.BatchLoad(jobs.feeds(spark, sf001).batch(2))
+    # Made-up text with everything that a comma-separated file has to protect.
+    odd = F.when(F.col("deal_id") == "D001", F.lit('a "b", c\nd\\N')).when(F.col("deal_id") == "D002", "").otherwise(F.col("deal_name"))
+    cleaned.deals = cleaned.deals.withColumn("deal_name", odd)
     folder = tempfile.mkdtemp(prefix="run-")
-    try:
-        frames = write_staging(cleaned, folder)
-        for name, frame in frames.items():
-            back = read_staging(spark, folder, name, frame.schema)
-            assert back.exceptAll(frame).count() == 0 and frame.exceptAll(back).count() == 0
-    finally:
-        cleaned.release()
+    frames = write_staging(cleaned, folder)
+    assert "feed_line" not in frames["deals"].columns + frames["dim_products"].columns
+    for name, frame in frames.items():
+        back = read_staging(spark, folder, name, frame.schema)
+        assert back.exceptAll(frame).count() == 0 and frame.exceptAll(back).count() == 0
 
 
 def test_training_file_round_trip(spark, sf001):
@@ -73,3 +79,38 @@ def test_csv_feed_reads_like_the_table(spark, sf001):
     from_csv = read_feed(spark, folder, CUSTOMER_FEED, fmt="csv")
     from_table = jobs.extract_customer_feed(spark, sf001)
     assert from_csv.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_csv).count() == 0
+
+
+def test_exports_are_matched_by_header_name(spark, tmp_path):
+    from cartlens.sources.feeds import DEAL_FEED, TRANSACTION_FEED, read_export
+
+    # Made-up export with another column order, an unknown column and no deal_id.
+    (tmp_path / "a.csv").write_text(
+        'product_name,transaction_id,extra,customer_id,product_id,category,quantity,unit_price,discount,transaction_date,return_flag\n'
+        '"12"" Pan, big\nboxed \\",T1,x, C1 ,P1,Home,2,9.99,0.1,2024-01-02,0\n'
+        'Cup,T2,x,NA,P2,,1,1,0,2024-01-03,1\n'
+    )
+    rows = sorted(read_export(spark, str(tmp_path / "a.csv"), TRANSACTION_FEED, batch_no=2).collect(), key=lambda r: r.feed_line)
+    assert [(r.feed_line, r.batch_no, r.product_name, r.customer_id, r.deal_id, r.discount) for r in rows] == [
+        (1, 2, '12" Pan, big\nboxed \\', " C1 ", None, "0.1"), (2, 2, "Cup", None, None, "0"),
+    ]
+    with pytest.raises(ValueError, match="deal_name"):
+        read_export(spark, str(tmp_path / "a.csv"), DEAL_FEED)
+
+
+def test_later_batches_reach_the_reports_and_counts_stay_single(spark, tmp_path):
+    source = jobs.table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "x").removesuffix("/x.parquet")
+    for t in ("preload_products", "preload_deals"):
+        spark.read.parquet(f"{source}/{t}.parquet").write.parquet(f"{tmp_path}/{t}.parquet")
+    for last in (1, 2):
+        for t in ("customer_feed", "transaction_feed", "deal_feed"):
+            spark.read.parquet(f"{source}/{t}.parquet").where(F.col("batch_no") <= last).write.mode("overwrite").parquet(f"{tmp_path}/{t}.parquet")
+        wh = jobs.warehouse(spark, str(tmp_path))
+        counts = wh.catalog.read("etl_row_counts")
+        assert counts.count() == 3 * last
+    etl.load_batch(wh, jobs.feeds(spark, str(tmp_path)), 2, 9, jobs.RUN_TS)
+    assert wh.catalog.read("etl_row_counts").count() == 6
+
+
+def test_large_spend_fits_the_stored_segments():
+    assert TABLES["customer_segments"]["monetary"].dataType == TABLES["churn_predictions"]["monetary"].dataType == DecimalType(18, 2)
