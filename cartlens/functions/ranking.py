@@ -64,6 +64,10 @@ def global_row_number(
     )
 
 
+# Lines of one batch lie within 2**44 of each other; keys of different batches never mix.
+RUN_BITS = 44
+
+
 def ordinal_row_number(
     df: DataFrame,
     key: Column,
@@ -76,47 +80,48 @@ def ordinal_row_number(
     ``bounds`` (lowest, highest possible key) may be given when known, which
     saves the aggregate that finds them; they only shape the buckets.
 
-    The key's range is cut into equal-width buckets (one small aggregate finds
-    the bounds). Rows are numbered inside their bucket by a window partitioned
-    on the bucket, and each bucket's offset comes from a table with one row per
-    bucket. Nothing is sampled, so a recomputation after a lost executor gives
-    the same numbers, and no checkpoint is needed. Keys that increase with
-    arrival, such as feed positions or dates, spread evenly over the buckets.
+    The keys of each batch (each stretch of 2**44 keys) are cut into equal-width
+    buckets, as many as its share of the rows calls for. Rows are numbered inside
+    their bucket by a window partitioned on the bucket, and each bucket's offset
+    comes from a table with one row per bucket. Nothing is sampled, so a
+    recomputation after a lost executor gives the same numbers, and no checkpoint
+    is needed. Keys that increase with arrival, such as feed positions or dates,
+    spread evenly over the buckets.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if bounds is None:
-        found = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-        bounds = (found["lo"], found["hi"])
-    lo, hi = bounds
-    if lo is None:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    span = int(hi) - int(lo) + 1
-    # Exact in double arithmetic while (key - lo) * buckets stays below 2**53.
-    bucket = F.floor((key.cast("long") - F.lit(int(lo))) * F.lit(buckets) / F.lit(float(span))).cast("int")
-    with_bucket = df.withColumn("_rank_bucket", bucket).withColumn("_rank_key", key)
-    offsets = with_bucket.groupBy("_rank_bucket").agg(F.count(F.lit(1)).alias("_rank_rows"))
-    offsets = offsets.withColumn(
-        "_rank_offset",
-        F.coalesce(
-            F.sum("_rank_rows").over(Window.orderBy("_rank_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_rank_rows")
-    local = with_bucket.withColumn(
-        "_rank_local", F.row_number().over(Window.partitionBy("_rank_bucket").orderBy("_rank_key"))
-    )
+    keyed = df.withColumn("_rank_key", key.cast("long")).withColumn("_rank_run", F.shiftright("_rank_key", RUN_BITS))
+    if bounds is not None and bounds[0] is not None and bounds[0] >> RUN_BITS == bounds[1] >> RUN_BITS:
+        lo, hi = int(bounds[0]), int(bounds[1])
+        keyed = keyed.withColumns(
+            {"_rank_lo": F.lit(lo), "_rank_span": F.lit(hi - lo + 1), "_rank_parts": F.lit(buckets)}
+        )
+    else:
+        runs = keyed.groupBy("_rank_run").agg(
+            F.min("_rank_key").alias("_rank_lo"), (F.max("_rank_key") - F.min("_rank_key") + 1).alias("_rank_span"),
+            F.count(F.lit(1)).alias("_rank_n"),
+        )
+        share = F.col("_rank_n") / F.sum("_rank_n").over(Window.partitionBy())
+        runs = runs.withColumn("_rank_parts", F.ceil(share * buckets)).drop("_rank_n")
+        keyed = keyed.join(F.broadcast(runs), "_rank_run")
+    at = F.floor((F.col("_rank_key") - F.col("_rank_lo")) / F.col("_rank_span") * F.col("_rank_parts"))
+    bucket = ["_rank_run", "_rank_bucket"]
+    with_bucket = keyed.withColumn("_rank_bucket", at).drop("_rank_lo", "_rank_span", "_rank_parts")
+    before = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = with_bucket.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_rank_rows"))
+    offsets = offsets.withColumn("_rank_offset", F.coalesce(F.sum("_rank_rows").over(before), F.lit(0))).drop("_rank_rows")
+    local = with_bucket.withColumn("_rank_local", F.row_number().over(Window.partitionBy(*bucket).orderBy("_rank_key")))
     return (
-        local.join(F.broadcast(offsets), "_rank_bucket")
+        local.join(F.broadcast(offsets), bucket)
         .withColumn(name, (F.col("_rank_offset") + F.col("_rank_local")).cast("long"))
-        .drop("_rank_bucket", "_rank_key", "_rank_local", "_rank_offset")
+        .drop(*bucket, "_rank_key", "_rank_local", "_rank_offset")
     )
 
 
 def arrival_key(batch_no: Column, feed_line: Column) -> Column:
     """One integral key ordering rows by (batch_no, feed_line); lines must stay below 2**44."""
-    return batch_no.cast("long") * F.lit(1 << 44) + feed_line.cast("long")
+    return batch_no.cast("long") * F.lit(1 << RUN_BITS) + feed_line.cast("long")
 
 
 def quintile_bucket(k: Column, n: Column) -> Column:

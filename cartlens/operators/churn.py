@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -257,29 +258,34 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.withColumn("p", churn_probability(out)).withColumn("prediction", F.col("prediction").cast("int"))
 
 
+def f1_score(scored: DataFrame) -> float:
+    """F1 of churned customers; 0 when none is found."""
+    found = scored.agg(
+        F.count_if((F.col("prediction") == 1) & (F.col(LABEL) == 1)).alias("hit"),
+        (F.count_if(F.col("prediction") == 1) + F.count_if(F.col(LABEL) == 1)).alias("both"),
+    ).first()
+    return 2 * found["hit"] / found["both"] if found["both"] else 0.0
+
+
 def cross_validate(train: DataFrame, k: int = 5, classifier_factory=forest, parallelism: int = 2) -> DataFrame:
-    """Per stratified fold: rows and ROC AUC of a forest fitted on the other folds."""
-    folded = stratified_folds(train, k).persist()
-    weighted = balanced_class_weights(folded)
-    cv = CrossValidator(
-        estimator=churn_pipeline(classifier_factory()),
-        estimatorParamMaps=ParamGridBuilder().build(),
-        evaluator=BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=LABEL, numBins=0),
-        foldCol="fold",
-        numFolds=k,
-        collectSubModels=True,
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    cv_model = cv.fit(feature_columns(weighted).withColumn(LABEL, F.col(LABEL).cast("double")))
-    rows = []
-    for fold in range(k):
-        model = cv_model.subModels[fold][0]
-        held = folded.filter(F.col("fold") == fold)
-        scored = score(model, held)
-        rows.append((fold + 1, held.count(), auc(scored)))
+    """Per stratified fold: rows, ROC AUC and F1 of a classifier fitted on the other folds.
+
+    Each fold is fitted once. Scaling and class weights come from the other folds alone.
+    """
+    folded = stratified_folds(feature_columns(train), k).persist()
+
+    def validate(fold: int) -> tuple:
+        model = fit(folded.filter(F.col("fold") != fold), classifier_factory())
+        scored = score(model, folded.filter(F.col("fold") == fold)).select(LABEL, "p", "prediction").persist()
+        try:
+            return fold + 1, scored.count(), auc(scored), f1_score(scored)
+        finally:
+            scored.unpersist()
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        rows = list(pool.map(inheritable_thread_target(validate), range(k)))
     folded.unpersist()
-    return train.sparkSession.createDataFrame(rows, "fold int, rows bigint, auc double")
+    return train.sparkSession.createDataFrame(rows, "fold int, rows bigint, auc double, f1 double")
 
 
 def cv_summary(folds: DataFrame) -> tuple[float, float]:
@@ -365,28 +371,16 @@ def logistic_regression() -> LogisticRegression:
     return LogisticRegression(featuresCol="scaled", labelCol=LABEL, weightCol="weight", maxIter=100)
 
 
-def mean_cv_f1(train: DataFrame, estimator_factory, k: int = 5, parallelism: int = 2) -> float:
-    """Mean F1 of class 1 over k stratified folds."""
-    folded = balanced_class_weights(stratified_folds(train, k))
-    cv = CrossValidator(
-        estimator=churn_pipeline(estimator_factory()),
-        estimatorParamMaps=ParamGridBuilder().build(),
-        evaluator=MulticlassClassificationEvaluator(
-            labelCol=LABEL, predictionCol="prediction", metricName="fMeasureByLabel", metricLabel=1.0
-        ),
-        foldCol="fold",
-        numFolds=k,
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    model = cv.fit(feature_columns(folded).withColumn(LABEL, F.col(LABEL).cast("double")))
-    return float(model.avgMetrics[0])
+def select_churn_model(train: DataFrame, forest_folds: DataFrame | None = None, k: int = 5) -> DataFrame:
+    """Compare logistic regression with the forest by mean F1 of churned customers over the same folds.
 
-
-def select_churn_model(train: DataFrame, k: int = 5) -> DataFrame:
-    """Compare logistic regression with the forest by mean five-fold F1 of churned customers."""
-    lr = mean_cv_f1(train, logistic_regression, k)
-    rf = mean_cv_f1(train, forest, k)
-    chosen_rf = rf >= lr
-    rows = [("logistic_regression", lr, not chosen_rf), ("random_forest", rf, chosen_rf)]
+    ``forest_folds`` is the forest's ``cross_validate`` result where it is known already.
+    """
+    by_model = {
+        "logistic_regression": cross_validate(train, k, logistic_regression),
+        "random_forest": cross_validate(train, k) if forest_folds is None else forest_folds,
+    }
+    f1 = {name: folds.agg(F.avg("f1")).first()[0] for name, folds in by_model.items()}
+    chosen = "random_forest" if f1["random_forest"] >= f1["logistic_regression"] else "logistic_regression"
+    rows = [(name, value, name == chosen) for name, value in f1.items()]
     return train.sparkSession.createDataFrame(rows, "model string, cv_f1 double, chosen boolean")

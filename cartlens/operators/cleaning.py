@@ -164,10 +164,12 @@ TRANSACTION_COLUMNS = [
 
 
 def require_transaction_keys(tx: DataFrame) -> DataFrame:
-    """Drop rows without transaction id, customer id or date."""
-    return tx.filter(
-        F.col("transaction_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
-    )
+    """Drop rows without transaction id, customer id or date.
+
+    The return flag is read first, so an unreadable one stops the job on these rows too.
+    """
+    present = F.col("transaction_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+    return tx.filter(F.when(F.col("return_flag").isNull(), F.lit(False)).otherwise(present))
 
 
 def filter_known_customers(tx: DataFrame, customers: DataFrame) -> DataFrame:

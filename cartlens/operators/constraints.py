@@ -87,9 +87,11 @@ def check_constraints(wh) -> DataFrame:
     fact = wh.fact_transactions
     for col, (dim, key) in FOREIGN_KEYS.items():
         keys = wh.table(dim).select(F.col(key).alias(col))
-        orphans = fact.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
+        # One row per key meets the dimension, however many facts carry it.
+        used = fact.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+        orphans = used.join(keys, col, "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations")).select(
                 F.lit("fact_transactions").alias("table_name"), F.lit(col).alias("column_name"),
                 F.lit("foreign_key").alias("rule"), "violations",
             )

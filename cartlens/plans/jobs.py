@@ -90,12 +90,16 @@ def file_states(spark: SparkSession, path: str) -> list[str]:
     return sorted(states)
 
 
-def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    """The warehouse folder for the input files as they are now; new or changed files lead to another one."""
+def input_digest(spark: SparkSession, data_dir: str) -> str:
+    """Stands for the library and the input files as they are now; new or changed files lead to another one."""
     tables = ("customer_feed", "transaction_feed", "deal_feed", "preload_products", "preload_deals")
     files = [f for t in tables for f in file_states(spark, table_path(data_dir, t))]
-    digest = hashlib.sha1(f"{files}|{CODE_DIGEST}".encode()).hexdigest()[:16]
-    return f"{ensure_work_dir(spark)}/cartlens/warehouse-{digest}"
+    return hashlib.sha1(f"{files}|{CODE_DIGEST}".encode()).hexdigest()[:16]
+
+
+def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    """The warehouse folder for the input files as they are now."""
+    return f"{ensure_work_dir(spark)}/cartlens/warehouse-{input_digest(spark, data_dir)}"
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, root: str, staging_dir: str | None = None) -> Warehouse:
@@ -279,13 +283,16 @@ def warehouse_jdbc_export(spark: SparkSession, data_dir: str, url: str | None =
 
     The prediction snapshot is exported as stored (empty until a scoring run).
     Without ``url``, an in-process Derby database (no server) private to this
-    run is used.
+    run is used. That needs a local session, as on a cluster each executor would
+    write to a database of its own.
     """
     from cartlens.sources.jdbc import export_tables
 
     wh = warehouse(spark, data_dir)
     rfm_segmentation_run(spark, data_dir)
     if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("an export from a cluster needs the url of a database that every machine can reach")
         url = f"jdbc:derby:memory:cartlens{uuid.uuid4().hex[:8]};create=true"
         properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     return export_tables(wh, url, properties or {})
@@ -596,7 +603,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and ROC AUC of each of the five stratified folds."""
-    return trained(spark, data_dir)[3]
+    return trained(spark, data_dir)[3].drop("f1")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -626,8 +633,15 @@ def select_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression against the forest by five-fold F1; the better one is chosen."""
     from cartlens.operators import churn
 
-    split = trained(spark, data_dir)[2]
-    return churn.select_churn_model(split.filter(F.col("part") == "train"))
+    _, _, split, folds = trained(spark, data_dir)
+    return churn.select_churn_model(split.filter(F.col("part") == "train"), folds)
+
+
+def churn_forecast_backtest(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
+    """Forecast which buyers stay away for ``days``, learned one period earlier, next to what they did."""
+    from cartlens.operators import forecast
+
+    return forecast.backtest(warehouse(spark, data_dir), as_of, days)
 
 
 def churn_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:

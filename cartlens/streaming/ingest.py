@@ -1,18 +1,19 @@
 """Structured Streaming loads: facts, customer upserts and running totals.
 
-A feed is read with ``readStream`` from a landing folder, one micro-batch per
-file (``maxFilesPerTrigger``), and every micro-batch is applied with
-``foreachBatch`` using the same batch operators as the batch load: a feed
-batch is cleaned against the customer and deal rows of that batch, which
-serve as static reference data.
-
-Exactly-once: every table change of a micro-batch lands in one commit of the
-stream's warehouse folder, labelled with the epoch id and the feed batch. When
-Spark replays an epoch after a stop, the label is already committed and the
-micro-batch is skipped; Spark's own checkpoint keeps the source offsets.
+A feed is read with ``readStream``, and every micro-batch is handled with
+``foreachBatch``. A feed batch may arrive in any number of files: its lines are
+kept as they come, and the batch is loaded whole, with the operators of the batch
+load, once a later batch has begun or the stream has read everything there is.
+It is cleaned against the customer and deal rows of the same batch, which serve
+as static reference data.
+
+Exactly-once: every change lands in one commit of the stream's own folder. Lines
+are committed under the epoch that brought them, a load under its feed batch.
+When Spark replays an epoch after a stop, the label is already committed and the
+lines are skipped; Spark's own checkpoint keeps the source offsets.
 
 Running totals (monthly revenue, per-buyer recency/frequency/spend) are merged
-from each micro-batch's new facts into the previous totals and written in the
+from each load's new facts into the previous totals and written in the
 same commit as those facts, so a total never counts a fact twice or misses one.
 Late lines dated in earlier months simply add to those months' totals.
 """
@@ -31,6 +32,7 @@ from cartlens.plans import etl
 from cartlens.sources.feeds import CUSTOMER_FEED, TRANSACTION_FEED, Feeds, extract
 from cartlens.sources.warehouse import DIM_CUSTOMERS, Warehouse, reset_tables
 
+ARRIVED = "arrived_lines"
 MONTHLY_STATE = "monthly_totals"
 BUYER_STATE = "buyer_totals"
 
@@ -99,14 +101,86 @@ def _both_totals(wh: Warehouse, facts: DataFrame, dims: dict) -> dict:
     return out
 
 
-class TransactionStream:
-    """Streams the transaction feed into a warehouse kept under ``state_dir``.
+class FeedStream:
+    """Streams a feed whose lines come in batch order, and loads each batch once, whole.
+
+    ``source`` is a folder or glob of Parquet files. Lines that come after their
+    batch was loaded are a load of their own, as a resent line would be.
+    ``fail_after`` stops the process after that many loads, to exercise restarts.
+    """
+
+    schema: T.StructType
+
+    def __init__(self, spark: SparkSession, source: str, checkpoint_dir: str, run_ts: dt.datetime,
+                 files_per_trigger: int = 1, fail_after: int | None = None):
+        self.spark = spark
+        self.source = source
+        self.checkpoint_dir = checkpoint_dir.rstrip("/")
+        self.run_ts = run_ts
+        self.files_per_trigger = files_per_trigger
+        self.fail_after = fail_after
+        self._done = 0
+
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, f"{self.checkpoint_dir}/state")
+
+    def _load(self, wh: Warehouse, lines: DataFrame, batch_no: int, label: str) -> None:
+        """Apply the lines of one feed batch in one commit named ``label``."""
+        raise NotImplementedError
+
+    def _epochs(self, wh: Warehouse, kind: str) -> dict[int, int]:
+        """The last epoch of which lines of each feed batch have ``arrived`` or been ``loaded``."""
+        last: dict[int, int] = {}
+        for label in wh.catalog.committed_labels():
+            name, *numbers = label.split("-")
+            if name == kind:
+                epoch, *batches = map(int, numbers)
+                last |= {b: max(epoch, last.get(b, -1)) for b in batches}
+        return last
+
+    def _receive(self, lines: DataFrame, epoch: int) -> None:
+        wh = self.warehouse()
+        if not any(label.startswith(f"arrived-{epoch}-") for label in wh.catalog.committed_labels()):
+            label = "-".join(map(str, ["arrived", epoch, *_batches_in(lines)]))
+            wh.catalog.commit(wh.catalog.last_step() + 1, label, {ARRIVED: (lines.withColumn("epoch", F.lit(epoch)), "append")})
+        self._load_complete()
+
+    def _load_complete(self, ended: bool = False) -> None:
+        """Load the batches after which another one has begun, and with ``ended`` the last one too."""
+        wh = self.warehouse()
+        arrived, loaded = self._epochs(wh, "arrived"), self._epochs(wh, "loaded")
+        for b in sorted(arrived):
+            since = loaded.get(b, -1)
+            if since >= arrived[b] or (b == max(arrived) and not ended):
+                continue
+            kept = wh.catalog.read(ARRIVED, T.StructType([*self.schema.fields, T.StructField("epoch", T.IntegerType())]))
+            lines = kept.filter((F.col("batch_no") == b) & (F.col("epoch") > since)).drop("epoch")
+            self._load(wh, lines, b, f"loaded-{arrived[b]}-{b}")
+            self._done += 1
+            if self._done == self.fail_after:
+                raise RuntimeError("stopped on request after a committed load")
+
+    def start(self, available_now: bool = True) -> StreamingQuery:
+        stream = _read_stream(self.spark, self.source, self.schema, self.files_per_trigger)
+        writer = stream.writeStream.foreachBatch(self._receive).option("checkpointLocation", f"{self.checkpoint_dir}/offsets")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
+
+    def run(self) -> None:
+        """Process everything available, then stop."""
+        self.start().awaitTermination()
+        self._load_complete(ended=True)
+
+
+class TransactionStream(FeedStream):
+    """Streams the transaction feed into a warehouse kept under ``checkpoint_dir``.
 
     ``reference`` holds the customer and deal feed rows (extracted); those of a
-    line's batch are the reference data for that line. ``fail_after`` stops the
-    process after that many committed micro-batches, to exercise restarts.
+    line's batch are the reference data for that line.
     """
 
+    schema = TRANSACTION_FEED
+
     def __init__(
         self,
         spark: SparkSession,
@@ -119,59 +193,20 @@ class TransactionStream:
         files_per_trigger: int = 1,
         fail_after: int | None = None,
     ):
-        self.spark = spark
-        self.source = source
+        super().__init__(spark, source, checkpoint_dir, run_ts, files_per_trigger, fail_after)
         self.reference = reference
         self.preload_products = preload_products
         self.preload_deals = preload_deals
-        self.checkpoint_dir = checkpoint_dir.rstrip("/")
-        self.run_ts = run_ts
-        self.files_per_trigger = files_per_trigger
-        self.fail_after = fail_after
-        self._done = 0
-
-    @property
-    def state_root(self) -> str:
-        return f"{self.checkpoint_dir}/state"
-
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.state_root)
 
-    def _apply(self, batch_df: DataFrame, epoch_id: int) -> None:
+    def _receive(self, lines: DataFrame, epoch: int) -> None:
         wh = self.warehouse()
         if wh.catalog.labels_since("reset") is None:
-            wh = reset_tables(self.spark, self.state_root, self.preload_products, self.preload_deals, self.run_ts)
-        batch_df = batch_df.persist()
-        try:
-            for b in _batches_in(batch_df):
-                label = f"epoch-{epoch_id}-batch-{b}"
-                if label in (wh.catalog.labels_since("reset") or set()):
-                    continue
-                only = F.col("batch_no") == F.lit(b)
-                feeds = Feeds(
-                    self.reference.customers.filter(only), batch_df.filter(only), self.reference.deals.filter(only)
-                )
-                etl.load_batch(
-                    wh, feeds, b, wh.catalog.last_step() + 1, self.run_ts, label=label, derived=_both_totals
-                )
-                self._done += 1
-                if self.fail_after is not None and self._done >= self.fail_after:
-                    raise RuntimeError("stopped on request after a committed micro-batch")
-        finally:
-            batch_df.unpersist()
-
-    def start(self, available_now: bool = True) -> StreamingQuery:
-        stream = _read_stream(self.spark, self.source, TRANSACTION_FEED, self.files_per_trigger)
-        writer = stream.writeStream.foreachBatch(self._apply).option(
-            "checkpointLocation", f"{self.checkpoint_dir}/offsets"
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        return writer.start()
+            reset_tables(self.spark, wh.catalog.root, self.preload_products, self.preload_deals, self.run_ts)
+        super()._receive(lines, epoch)
 
-    def run(self) -> None:
-        """Process everything available, then stop."""
-        query = self.start(available_now=True)
-        query.awaitTermination()
+    def _load(self, wh: Warehouse, lines: DataFrame, batch_no: int, label: str) -> None:
+        feeds = Feeds(self.reference.customers, lines, self.reference.deals)
+        etl.load_batch(wh, feeds, batch_no, wh.catalog.last_step() + 1, self.run_ts, label=label, derived=_both_totals)
 
     # -- results ------------------------------------------------------------
     def facts(self) -> DataFrame:
@@ -200,49 +235,15 @@ class TransactionStream:
         )
 
 
-class CustomerStream:
+class CustomerStream(FeedStream):
     """Streams the customer feed as upserts into a customer dimension under ``checkpoint_dir``."""
 
-    def __init__(self, spark: SparkSession, source: str, checkpoint_dir: str, run_ts: dt.datetime,
-                 files_per_trigger: int = 1, fail_after: int | None = None):
-        self.spark = spark
-        self.source = source
-        self.checkpoint_dir = checkpoint_dir.rstrip("/")
-        self.run_ts = run_ts
-        self.files_per_trigger = files_per_trigger
-        self.fail_after = fail_after
-        self._done = 0
-
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.checkpoint_dir}/state")
+    schema = CUSTOMER_FEED
 
-    def _apply(self, batch_df: DataFrame, epoch_id: int) -> None:
-        wh = self.warehouse()
-        batch_df = batch_df.persist()
-        try:
-            for b in _batches_in(batch_df):
-                label = f"epoch-{epoch_id}-batch-{b}"
-                if label in wh.catalog.committed_labels():
-                    continue
-                cleaned = cleaning.clean_customers(batch_df.filter(F.col("batch_no") == F.lit(b)))
-                current = wh.catalog.read_or_empty("dim_customers", DIM_CUSTOMERS)
-                updated = dimensions.upsert_customers(current, cleaned, self.run_ts)
-                wh.catalog.commit(wh.catalog.last_step() + 1, label, {"dim_customers": (updated, "replace")})
-                self._done += 1
-                if self.fail_after is not None and self._done >= self.fail_after:
-                    raise RuntimeError("stopped on request after a committed micro-batch")
-        finally:
-            batch_df.unpersist()
-
-    def run(self) -> None:
-        stream = _read_stream(self.spark, self.source, CUSTOMER_FEED, self.files_per_trigger)
-        query = (
-            stream.writeStream.foreachBatch(self._apply)
-            .option("checkpointLocation", f"{self.checkpoint_dir}/offsets")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+    def _load(self, wh: Warehouse, lines: DataFrame, batch_no: int, label: str) -> None:
+        current = wh.catalog.read_or_empty("dim_customers", DIM_CUSTOMERS)
+        updated = dimensions.upsert_customers(current, cleaning.clean_customers(lines), self.run_ts)
+        wh.catalog.commit(wh.catalog.last_step() + 1, label, {"dim_customers": (updated, "replace")})
 
     def dimension(self) -> DataFrame:
         return self.warehouse().catalog.read("dim_customers", DIM_CUSTOMERS).drop("created_at")
