@@ -68,35 +68,16 @@ def global_row_number(
 RUN_BITS = 44
 
 
-def ordinal_row_number(
-    df: DataFrame,
-    key: Column,
-    name: str = "row_number",
-    buckets: int | None = None,
-    bounds: tuple[int, int] | None = None,
-) -> DataFrame:
-    """Add ``name`` = 1..n in ascending order of ``key``, a unique integral column.
-
-    ``bounds`` (lowest, highest possible key) may be given when known, which
-    saves the aggregate that finds them; they only shape the buckets.
+def ordered_buckets(df: DataFrame, key: Column, buckets: int, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``_rank_key`` and the pair ``_rank_run``, ``_rank_bucket``, which orders rows as ``key`` does.
 
     The keys of each batch (each stretch of 2**44 keys) are cut into equal-width
-    buckets, as many as its share of the rows calls for. Rows are numbered inside
-    their bucket by a window partitioned on the bucket, and each bucket's offset
-    comes from a table with one row per bucket. Nothing is sampled, so a
-    recomputation after a lost executor gives the same numbers, and no checkpoint
-    is needed. Keys that increase with arrival, such as feed positions or dates,
-    spread evenly over the buckets.
+    buckets, as many as its share of the rows calls for.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_rank_key", key.cast("long")).withColumn("_rank_run", F.shiftright("_rank_key", RUN_BITS))
     if bounds is not None and bounds[0] is not None and bounds[0] >> RUN_BITS == bounds[1] >> RUN_BITS:
         lo, hi = int(bounds[0]), int(bounds[1])
-        keyed = keyed.withColumns(
-            {"_rank_lo": F.lit(lo), "_rank_span": F.lit(hi - lo + 1), "_rank_parts": F.lit(buckets)}
-        )
+        keyed = keyed.withColumns({"_rank_lo": F.lit(lo), "_rank_span": F.lit(hi - lo + 1), "_rank_parts": F.lit(buckets)})
     else:
         runs = keyed.groupBy("_rank_run").agg(
             F.min("_rank_key").alias("_rank_lo"), (F.max("_rank_key") - F.min("_rank_key") + 1).alias("_rank_span"),
@@ -106,8 +87,31 @@ def ordinal_row_number(
         runs = runs.withColumn("_rank_parts", F.ceil(share * buckets)).drop("_rank_n")
         keyed = keyed.join(F.broadcast(runs), "_rank_run")
     at = F.floor((F.col("_rank_key") - F.col("_rank_lo")) / F.col("_rank_span") * F.col("_rank_parts"))
+    return keyed.withColumn("_rank_bucket", at).drop("_rank_lo", "_rank_span", "_rank_parts")
+
+
+def ordinal_row_number(
+    df: DataFrame,
+    key: Column,
+    name: str = "row_number",
+    buckets: int | None = None,
+    bounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1..n in ascending order of ``key``, a unique integral column.
+
+    ``bounds`` (lowest, highest possible key) may be given when known, which
+    saves the aggregate that finds them; they only shape the buckets.
+
+    Rows are numbered inside their bucket by a window partitioned on the bucket,
+    and each bucket's offset comes from a table with one row per bucket. Nothing
+    is sampled, so a recomputation after a lost executor gives the same numbers,
+    and no checkpoint is needed. Keys that increase with arrival, such as feed
+    positions or dates, spread evenly over the buckets.
+    """
+    if buckets is None:
+        buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = ["_rank_run", "_rank_bucket"]
-    with_bucket = keyed.withColumn("_rank_bucket", at).drop("_rank_lo", "_rank_span", "_rank_parts")
+    with_bucket = ordered_buckets(df, key, buckets, bounds)
     before = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = with_bucket.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_rank_rows"))
     offsets = offsets.withColumn("_rank_offset", F.coalesce(F.sum("_rank_rows").over(before), F.lit(0))).drop("_rank_rows")

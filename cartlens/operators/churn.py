@@ -283,7 +283,7 @@ def cross_validate(train: DataFrame, k: int = 5, classifier_factory=forest, para
             scored.unpersist()
 
     with ThreadPoolExecutor(parallelism) as pool:
-        rows = list(pool.map(inheritable_thread_target(validate), range(k)))
+        rows = list(pool.map(inheritable_thread_target(train.sparkSession)(validate), range(k)))
     folded.unpersist()
     return train.sparkSession.createDataFrame(rows, "fold int, rows bigint, auc double, f1 double")
 

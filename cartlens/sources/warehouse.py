@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.parsing import timestamp_literal
+from cartlens.functions.ranking import global_row_number
+from cartlens.session import ensure_work_dir
 from cartlens.sources.catalog import Catalog, with_columns_cast
 
 
@@ -95,10 +97,9 @@ class Warehouse:
 
 
 def seed_keys(rows: DataFrame, id_column: str, key_column: str) -> DataFrame:
-    """Keys 1, 2, ... in id order for a small seed table (at most a few hundred rows)."""
-    from pyspark.sql import Window
-
-    return rows.withColumn(key_column, F.row_number().over(Window.orderBy(F.col(id_column))).cast("long"))
+    """Keys 1, 2, ... in id order; ids are unique."""
+    ensure_work_dir(rows.sparkSession)
+    return global_row_number(rows, [F.col(id_column)], name=key_column)
 
 
 def reset_tables(

@@ -60,6 +60,16 @@ def test_return_flags(spark):
     assert got == [False, True, True, True, False, False, True, False, False]
 
 
+def test_unreadable_return_flag_fails_on_dropped_lines_too(spark):
+    nobody = spark.createDataFrame([("C1",)], "customer_id string")
+    deals = spark.createDataFrame([], "deal_id string")
+    good = {"transaction_id": "T1", "customer_id": "C1", "transaction_date": "2025-01-01", "return_flag": "0"}
+    for dropped in ({"customer_id": None}, {"transaction_date": "soon"}, {"customer_id": "C2"}):
+        raw = _tx(spark, [good, good | dropped | {"return_flag": "maybe"}])
+        with pytest.raises(Exception, match="unreadable return_flag"):
+            cleaning.clean_transactions(raw, nobody, deals).collect()
+
+
 def test_unreadable_return_flag_fails_the_job(spark):
     raw = _tx(spark, [{"return_flag": "maybe"}])
     with pytest.raises(Exception):

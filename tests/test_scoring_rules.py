@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartlens.functions.ranking import global_row_number, ordinal_row_number, quintile_bucket
+from cartlens.functions.ranking import arrival_key, global_row_number, ordered_buckets, ordinal_row_number, quintile_bucket
 from cartlens.operators import churn, rfm
 
 
@@ -84,6 +84,16 @@ def test_ordinal_row_number_follows_the_key(spark, keys, buckets):
     assert sorted((r.key, r.k) for r in got) == list(zip(sorted(keys), range(1, len(keys) + 1)))
 
 
+def test_ordinal_row_number_spreads_every_batch(spark):
+    rows = spark.range(6000).select((F.col("id") % 3 + 1).alias("batch_no"), F.col("id").alias("feed_line"))
+    key = arrival_key(F.col("batch_no"), F.col("feed_line"))
+    ranked = ordinal_row_number(rows, key, name="k", buckets=30)
+    order = [(r.batch_no, r.feed_line) for r in ranked.orderBy("k").collect()]
+    assert order == sorted(order) and sorted(r.k for r in ranked.collect()) == list(range(1, 6001))
+    sizes = [r["count"] for r in ordered_buckets(rows, key, 30).groupBy("_rank_run", "_rank_bucket").count().collect()]
+    assert len(sizes) == 30 and max(sizes) <= 201
+
+
 def test_stratified_quotas_are_floor_or_ceil():
     for n0 in range(0, 40):
         for n1 in range(1, 40):
