@@ -161,12 +161,11 @@ def nearest_by_product(vectors: DataFrame, k: int) -> DataFrame:
 
     def sent(queries: DataFrame, to: dict[int, list[int]]) -> DataFrame:
         """Each query once for every piece of the nodes that its own node is sent to."""
-        places = [(own, node, piece) for own, nodes in to.items() for node in nodes for piece in range(pieces[node])]
-        targets = queries.sparkSession.createDataFrame(places, "own int, node int, piece int").groupBy("own").agg(
-            F.collect_list(F.struct("node", "piece")).alias("to")
-        )
-        spread = queries.withColumnRenamed("node", "own").join(F.broadcast(targets), "own").withColumn("to", F.explode("to"))
-        return spread.select("vec_id", "vector", "worst", "to.node", "to.piece", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
+        places = [(own, node, pieces[node]) for own, nodes in to.items() for node in nodes]
+        targets = queries.sparkSession.createDataFrame(places, "own int, node int, pieces int")
+        spread = queries.withColumnRenamed("node", "own").join(F.broadcast(targets), "own")
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")
+        return spread.select("vec_id", "vector", "worst", "node", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), part)
 
     many = F.lit(0)
     for node, n in pieces.items():
