@@ -21,7 +21,9 @@ from cartlens.llm.common import held_out, read_table
 from cartlens.llm.sampling import labelled_sample
 
 ROWS = 1 << 16
-PREFIX_BYTES = (4, 6, 8)
+PREFIX_BYTES = range(3, 11)
+# A word piece in this share of as many texts as are toxic counts half of what its odds say.
+HALF_TRUST = 0.02
 DIMS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
@@ -95,14 +97,14 @@ def _embed(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _odds(docs: list[np.ndarray], rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Log odds of each embedding row to appear in toxic texts; 0 for those in under three texts."""
+    """Log odds of each embedding row to appear in toxic texts, less for rare rows; 0 for those in under three texts."""
     seen = np.zeros((2, ROWS))
     for words, y in zip(docs, toxic, strict=True):
         seen[int(y), np.unique(rows[np.unique(words)])] += 1
     odds = np.log((seen[1] + 0.5) / (toxic.sum() + 1)) - np.log((seen[0] + 0.5) / ((1 - toxic).sum() + 1))
     odds[seen.sum(0) < 3] = 0
     odds[0] = 0
-    return odds
+    return odds * seen.sum(0) / (seen.sum(0) + HALF_TRUST * toxic.sum())
 
 
 def train(texts: list[str], toxic: np.ndarray, langs: list[str | None], epochs: int = 6, seed: int = 7) -> ToxicityModel:
@@ -187,16 +189,21 @@ def train(texts: list[str], toxic: np.ndarray, langs: list[str | None], epochs:
 
 
 def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The logit that parts both classes with the fewest errors, half-way within the gap; 0 without both."""
+    """The logit that parts both classes with the fewest errors, half-way within the gap; 0 without both.
+
+    A missed toxic text weighs as much as two false alarms. Equal logits stay on one side, so a model that tells
+    nothing apart gives all texts the same answer, that of the weightier class.
+    """
     if not 0 < toxic.sum() < len(toxic):
         return 0.0
     order = np.argsort(logits)
     z, y = logits[order], toxic[order]
-    errors = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([[0], np.cumsum(1 - y)])[-1] - np.concatenate([[0], np.cumsum(1 - y)])
+    z = np.concatenate([[z[0] - 1], z, [z[-1] + 1]])
+    missed, kept = (np.concatenate([[0], np.cumsum(c)]) for c in (y, 1 - y))
+    errors = np.where(z[1:] > z[:-1], 2 * missed + kept[-1] - kept, np.inf)
     best = np.flatnonzero(errors == errors.min())
     cut = int(best[len(best) // 2])
-    low, high = z[max(cut - 1, 0)], z[min(cut, len(z) - 1)]
-    return float((low + high) / 2)
+    return float((z[cut] + z[cut + 1]) / 2)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,12 @@ def test_toxic_documents_are_found(spark):
     assert scored.where("held_out").join(toxic, "doc_id").agg(F.avg("predicted")).first()[0] > 0.8
 
 
+def test_threshold_never_parts_equal_scores():
+    toxic = np.array([1.0] + [0.0] * 9)
+    assert toxicity._threshold(np.zeros(10), toxic) > 0  # nothing is told apart, so nothing is rejected
+    assert 0 < toxicity._threshold(np.array([3.0] + [0.0] * 9), toxic) < 3
+
+
 def test_quality_follows_the_labels(spark):
     assert held_out_share(spark, quality.quality_scores(spark, DATA), "predicted", "quality") > 0.97
 
