@@ -87,11 +87,13 @@ def test_repeated_passages_go_and_every_line_stays_once(odd_docs, odd_rows, no_d
     order = sorted(texts, key=lambda k: (k[0] is not None, k[0] or 0))
     seen, gone = set(), {k: set() for k in order}
     for k in order:
-        for at in range(len(texts[k] or []) - 2):
-            window = tuple(texts[k][at : at + 3])
-            if window in seen:
-                gone[k] |= {at, at + 1, at + 2}
-            seen.add(window)
+        own = texts[k] or []
+        for at, n in ((at, n) for at in range(len(own)) for n in (1, 2, 3) if at + n <= len(own)):
+            window = tuple(own[at : at + n])
+            if n == min(3, len(own)) or len(" ".join(window).split()) > 50:
+                if window in seen:
+                    gone[k] |= set(range(at, at + n))
+                seen.add(window)
     found = drop_repeated_lines(odd_docs).collect()
     assert len(found) == len(odd_rows)
     want = Counter(
@@ -100,3 +102,12 @@ def test_repeated_passages_go_and_every_line_stays_once(odd_docs, odd_rows, no_d
     assert Counter((r["doc_id"], r["text"], r["n_removed"]) for r in found) == want
     assert sum(map(len, gone.values())) > 3000
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_short_copies_and_long_passages_on_few_lines_go(spark):
+    long_line, half = " ".join(f"a{i}" for i in range(51)), " ".join(f"b{i}" for i in range(26))
+    texts = ["one line", "two\nlines", f"x\n{long_line}\ny", f"{half}\n{half} c\nz\nz", "one line", "two\nlines",
+             f"p\nq\n{long_line}\nr", f"s\n{half}\n{half} c\nt", f"{half}\nu\none line"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in drop_repeated_lines(docs).collect()}
+    assert found == {i: (t, 0) for i, t in enumerate(texts)} | {4: ("", 1), 5: ("", 2), 6: ("p\nq\nr", 1), 7: ("s\nt", 2)}
