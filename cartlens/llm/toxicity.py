@@ -3,7 +3,8 @@
 A word's embedding is the sum of the rows that the word and its beginnings hash to,
 so inflected forms share what was learned. Filters of several widths slide over
 the words, each keeps its largest response in the whole text, and a logistic unit
-weighs these. Training runs in numpy on a bounded sample.
+weighs these. Training runs in numpy on a bounded sample; thresholds follow from the
+scores of all labelled texts.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import held_out, read_table
+from cartlens.llm.common import held_out, read_table, sized
 from cartlens.llm.sampling import labelled_sample
 
 ROWS = 1 << 16
@@ -28,6 +29,10 @@ DIMS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 CACHED_WORDS = 300_000
+# Scores are counted in steps of this part of a logit.
+LOGIT_BINS = 64
+# A language with fewer texts of either kind has no threshold of its own.
+LEAST_TEXTS = 10
 
 # Letters and bytes above ASCII make words; capitals are lowered.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -107,8 +112,8 @@ def _odds(docs: list[np.ndarray], rows: np.ndarray, toxic: np.ndarray) -> np.nda
     return odds * seen.sum(0) / (seen.sum(0) + HALF_TRUST * toxic.sum())
 
 
-def train(texts: list[str], toxic: np.ndarray, langs: list[str | None], epochs: int = 6, seed: int = 7) -> ToxicityModel:
-    """Fit the network on labelled texts; a fifth of them sets the thresholds.
+def train(texts: list[str], toxic: np.ndarray, epochs: int = 6, seed: int = 7) -> ToxicityModel:
+    """Fit the network on labelled texts.
 
     Embeddings start from how often words appear in toxic texts. Words in fewer than
     three texts are not learned, so that no text is known by its rare words.
@@ -119,25 +124,23 @@ def train(texts: list[str], toxic: np.ndarray, langs: list[str | None], epochs:
     docs = [known.of(t) for t in texts]
     rows = np.array(known.rows or [_rows(b"")], np.int64)
     toxic = np.asarray(toxic, np.float64)
-    order = rng.permutation(len(docs))
-    check, learn = order[: len(order) // 5], order[len(order) // 5 :]
     table = np.zeros((ROWS, DIMS), np.float32)
     filters = [rng.normal(0, 0.1, (w, DIMS, FILTERS)).astype(np.float32) for w in WIDTHS]
     out = np.append(np.full(len(WIDTHS) * FILTERS, 0.2), -1.0).astype(np.float32)
     model = ToxicityModel(table, filters, np.zeros(len(WIDTHS) * FILTERS, np.float32), out)
-    if not len(learn) or len(set(toxic[learn])) < 2:
+    if len(set(toxic)) < 2:
         model.out[:] = 0
         model.shift = 5.0 if len(toxic) and toxic.min() == 1 else -5.0
         return model
 
-    odds = _odds([docs[i] for i in learn], rows, toxic[learn])
+    odds = _odds(docs, rows, toxic)
     live = odds != 0
     table[:, 0] = odds / 4
     table[live, 1:] = rng.normal(0, 0.05, (int(live.sum()), DIMS - 1))
     for f in filters:
         f[:, 0] += 0.5 / len(f)
     model.bias -= 0.5
-    weight = np.where(toxic == 1, 0.5 / toxic[learn].mean(), 0.5 / (1 - toxic[learn].mean()))
+    weight = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     pace = [np.full(p.shape, 1e-3, np.float32) for p in (table, *filters, model.bias, model.out)]
 
     def step(value: np.ndarray, grad: np.ndarray, seen: np.ndarray, at=slice(None), rate: float = 0.03) -> None:
@@ -145,7 +148,7 @@ def train(texts: list[str], toxic: np.ndarray, langs: list[str | None], epochs:
         value[at] -= rate * grad / np.sqrt(seen[at])
 
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(learn), max(1, len(learn) // 64)):
+        for batch in np.array_split(rng.permutation(len(docs)), max(1, len(docs) // 64)):
             sizes = np.array([len(docs[i]) for i in batch])
             own = rows[np.concatenate([docs[i] for i in batch])]
             top, (padded, replies, begins, ends) = model.pooled(_embed(table, own), sizes)
@@ -178,17 +181,28 @@ def train(texts: list[str], toxic: np.ndarray, langs: list[str | None], epochs:
             step(model.bias, back.sum(0), pace[-2])
             step(model.out, np.append(hidden.T @ error, error.sum()), pace[-1])
 
-    logits = np.concatenate([model.logits(_embed(table, rows[docs[i]]), np.array([len(docs[i])])) for i in check]) if len(check) else np.zeros(0)
-    model.shift = -_threshold(logits, toxic[check])
-    own = np.array([langs[i] or "" for i in check])
-    for lang in sorted({str(x) for x in own} - {""}):
-        y, z = toxic[check][own == lang], logits[own == lang] + model.shift
-        if min(y.sum(), len(y) - y.sum()) >= 10:
-            model.thresholds[lang] = float(1 / (1 + np.exp(-_threshold(z, y))))
     return model
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
+def set_thresholds(model: ToxicityModel, counts: pd.DataFrame) -> None:
+    """Set the common shift and the threshold of each language from counts of scored texts.
+
+    ``counts`` has ``lang``, ``label``, ``learned``, ``logit`` and ``texts``. The network knows the texts it
+    learned from too well, so the others stand for them: these weigh as much as all texts of their language and label.
+    """
+    counts = counts.assign(lang=counts["lang"].fillna(""))
+    kinds = ["lang", "label"]
+    total = counts.groupby(kinds)["texts"].transform("sum")
+    fresh = counts[~counts["learned"]]
+    fresh = fresh.assign(weight=fresh["texts"] * total[fresh.index] / fresh.groupby(kinds)["texts"].transform("sum"))
+    model.shift = -_threshold(*(fresh[c].to_numpy(float) for c in ("logit", "label", "weight")))
+    for lang, own in fresh.groupby("lang"):
+        if lang and min(own.loc[own["label"] == y, "texts"].sum() for y in (0, 1)) >= LEAST_TEXTS:
+            cut = _threshold(own["logit"].to_numpy(float) + model.shift, own["label"].to_numpy(float), own["weight"].to_numpy(float))
+            model.thresholds[lang] = float(1 / (1 + np.exp(-cut)))
+
+
+def _threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray | float = 1.0) -> float:
     """The logit that parts both classes with the fewest errors, half-way within the gap; 0 without both.
 
     A missed toxic text weighs as much as two false alarms. Equal logits stay on one side, so a model that tells
@@ -197,11 +211,11 @@ def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
     if not 0 < toxic.sum() < len(toxic):
         return 0.0
     order = np.argsort(logits)
-    z, y = logits[order], toxic[order]
+    z, y, n = logits[order], toxic[order], np.broadcast_to(weight, len(order))[order]
     z = np.concatenate([[z[0] - 1], z, [z[-1] + 1]])
-    missed, kept = (np.concatenate([[0], np.cumsum(c)]) for c in (y, 1 - y))
+    missed, kept = (np.concatenate([[0], np.cumsum(c)]) for c in (y * n, (1 - y) * n))
     errors = np.where(z[1:] > z[:-1], 2 * missed + kept[-1] - kept, np.inf)
-    best = np.flatnonzero(errors == errors.min())
+    best = np.flatnonzero(errors <= errors.min() + 1e-9 * n.sum())
     cut = int(best[len(best) // 2])
     return float((z[cut] + z[cut + 1]) / 2)
 
@@ -229,10 +243,24 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityModel:
-    """Train on about ``per_label`` toxic and as many clean documents outside the held-out fifth."""
-    labels = labels.where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", F.col("toxic").alias("label"))
-    sample = labelled_sample(docs.select("doc_id", "text", "lang"), labels, per_label)
-    return train(list(sample["text"]), sample["label"].to_numpy(), list(sample["lang"]))
+    """Train on about ``per_label`` toxic and as many clean documents, and set the thresholds from all labelled ones.
+
+    Labels of the held-out fifth are never read. Another fifth serves the thresholds alone.
+    """
+    labels = labels.where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", F.col("toxic").alias("label")).dropna().distinct()
+    texts = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
+    sample = labelled_sample(texts, labels.where(~held_out(F.col("doc_id"), 5, 1)), per_label)
+    model = train(list(sample["text"]), sample["label"].to_numpy())
+    if sample["label"].nunique() < 2:
+        return model
+    ids = [(int(i),) for i in sample["doc_id"].unique()]
+    learned = docs.sparkSession.createDataFrame(ids, "doc_id long").withColumn("learned", F.lit(True))
+    known = labels.join(F.broadcast(learned), "doc_id", "left").withColumn("learned", F.coalesce("learned", F.lit(False)))
+    scored = texts.join(sized(known), "doc_id").select("lang", "label", "learned", toxicity_score(F.col("text"), model).alias("score"))
+    step = F.floor(F.ln(F.col("score") / (1 - F.col("score"))) * LOGIT_BINS)
+    counts = scored.groupBy("lang", "label", "learned", ((step + 0.5) / LOGIT_BINS).alias("logit")).agg(F.count(F.lit(1)).alias("texts"))
+    set_thresholds(model, counts.toPandas())
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,24 @@ def test_threshold_never_parts_equal_scores():
     assert 0 < toxicity._threshold(np.array([3.0] + [0.0] * 9), toxic) < 3
 
 
+def test_thresholds_follow_all_labelled_texts(spark):
+    # Made-up texts: the first word tells the kind, and one text in twenty is German.
+    rows = [(i, f"{'vile' if i % 2 else 'kind'} w{i % 7} w{i % 11}", "de" if i % 40 < 2 else "en", i % 2) for i in range(2400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"), per_label=100)
+    assert set(model.thresholds) == {"de", "en"}
+
+
+def test_learned_texts_count_for_the_mix_but_not_for_the_scores(spark):
+    def shift(learned_clean):
+        rows = [("en", 0, True, -9.0, learned_clean), ("en", 0, False, -1.0, 80), ("en", 0, False, 1.0, 20), ("en", 1, False, 0.0, 20), ("en", 1, False, 2.0, 20)]
+        model = toxicity.train([], np.zeros(0))
+        toxicity.set_thresholds(model, pd.DataFrame(rows, columns=["lang", "label", "learned", "logit", "texts"]))
+        return model.shift
+
+    assert shift(0) == 0.5 and shift(900) == -1.5
+
+
 def test_quality_follows_the_labels(spark):
     assert held_out_share(spark, quality.quality_scores(spark, DATA), "predicted", "quality") > 0.97
 
