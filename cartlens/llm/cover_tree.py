@@ -49,8 +49,9 @@ class Node:
 
 
 def best_score(a_length: float, a_radius: float, b_length: float, b_radius: float, product: float) -> float:
-    """No inner product between two balls is above this."""
-    return (product + a_length * b_radius + b_length * a_radius + a_radius * b_radius) * (1 + 1e-9) + 1e-6
+    """No inner product between two balls is above this, whatever its sign and the rounding of its terms."""
+    reach = a_length * b_radius + b_length * a_radius + a_radius * b_radius
+    return product + reach + 1e-9 * (a_length * b_length + reach) + 1e-6
 
 
 def _scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:

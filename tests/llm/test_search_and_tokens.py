@@ -29,6 +29,10 @@ def test_search_equals_all_products(spark, monkeypatch):
     assert cover_tree.nearest_by_product(table.limit(0), 5).count() == 0
 
 
+def test_no_bound_is_below_a_negative_product():
+    assert cover_tree.best_score(100.0, 0.0, 100.0, 0.0, -10_000.0) >= -10_000
+
+
 def test_products_beyond_floating_point_are_exact():
     a = np.array([[2**30 + 1, 3]], np.int64)
     assert cover_tree._scores(a, a)[0, 0] == (2**30 + 1) ** 2 + 9
