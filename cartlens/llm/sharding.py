@@ -8,7 +8,6 @@ files.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,29 +54,33 @@ def with_hilbert_index(cells: DataFrame, axes: list[str], bits: int, name: str =
     )
 
 
+def _text_cuts(docs: DataFrame, name: str, parts: int) -> list[str]:
+    """The values of a text column, in code point order, at which another of ``parts`` equal shares of the rows is full."""
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    counts = checkpointed(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    before = counts.groupBy("part").agg(F.sum("n").alias("own")).select(
+        "part", (F.sum("own").over(Window.partitionBy().orderBy("part")) - F.col("own")).alias("before"),
+        F.sum("own").over(Window.partitionBy()).alias("total"),
+    )
+    summed = counts.withColumn("upto", F.sum("n").over(Window.partitionBy("part").orderBy("value"))).join(F.broadcast(before), "part")
+    full = summed.where(f"(before + upto) * {parts} div total > (before + upto - n) * {parts} div total")
+    return [r["value"] for r in full.select("value").collect()]
+
+
 def _axes(docs: DataFrame, dims: tuple[str, ...], bits: int) -> list[Column]:
     """Each metadata column as an integer below 2**bits that keeps its order.
 
-    The cuts are approximate quantiles over all rows. A text column is first
-    turned into a number: the seven bytes after the beginning that all of its
-    values share. A null is 0.
+    The cuts are quantiles over all rows, approximate ones for numbers. Texts are compared whole. A null is 0.
     """
+    parts = 1 << bits
     texts = [d for d in dims if dict(docs.dtypes)[d] == "string"]
-    shared = {}
-    if texts:
-        ends = docs.agg(*[f(d).alias(f"{d}_{n}") for d in texts for n, f in (("lo", F.min), ("hi", F.max))]).first()
-        shared = {d: len(os.path.commonprefix([(ends[f"{d}_{n}"] or "").encode() for n in ("lo", "hi")])) for d in texts}
-
-    def number(d: str) -> Column:
-        if d not in shared:
-            return F.col(d).cast("double")
-        begin = F.substring(F.col(d).cast("binary"), shared[d] + 1, 7)
-        return F.conv(F.concat(F.lit("0"), F.rpad(F.hex(begin), 14, "0")), 16, 10).cast("double")
-
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = docs.agg(*[F.percentile_approx(number(d), shares).alias(d) for d in dims]).first()
+    numbers = {d: F.col(d).cast("double") for d in dims if d not in texts}
+    cuts = {d: _text_cuts(docs, d, parts) for d in texts}
+    if numbers:
+        shares = [i / parts for i in range(1, parts)]
+        cuts |= docs.agg(*[F.percentile_approx(x, shares).alias(d) for d, x in numbers.items()]).first().asDict()
     return [
-        reduce(lambda a, b: a + b, [F.when(number(d) > cut, 1).otherwise(0) for cut in sorted(set(cuts[d] or []))], F.lit(0))
+        reduce(lambda a, b: a + b, [F.when(numbers.get(d, F.col(d)) > cut, 1).otherwise(0) for cut in sorted(set(cuts[d] or []))], F.lit(0))
         for d in dims
     ]
 

@@ -35,6 +35,14 @@ def test_shards_are_even_and_gapless(odd_docs, odd_rows, no_docs, monkeypatch):
     assert sharding.hilbert_shards(no_docs, 7).count() == 0
 
 
+def test_texts_that_differ_late_lie_in_different_cells(spark):
+    sources = ["common_crawl_a"] * 40 + ["common_crawl_b"] * 40 + ["books"] * 20 + [None]
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    found = sharding.hilbert_shards(docs, 4, dims=("source",)).where("source is not null").select("source", "curve").distinct().collect()
+    assert [r["source"] for r in sorted(found, key=lambda r: r["curve"])] == ["books", "common_crawl_a", "common_crawl_b"]
+    assert len({r["curve"] for r in found}) == 3
+
+
 def test_shard_files_hold_their_rows(spark, odd_docs, tmp_path):
     sharded = sharding.hilbert_shards(odd_docs, 3)
     sharding.write_shards(sharded, str(tmp_path / "shards"))
