@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,18 +20,35 @@ from cartlens.llm.huffman import Codebook, code_lengths
 from cartlens.session import ensure_work_dir
 
 BLOCK_IDS = 1 << 19
-# Words whose ids a worker remembers.
+# Words whose ids a worker remembers. When there are more, at most half of them stay.
 CACHED_WORDS = 450_000
 
+# Visible ASCII characters but letters.
+_NO_LETTERS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha())
+
 BLOCKS = (
     "file int, block int, start long, n_ids long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
 )
 
 
+class Places(dict):
+    """Numbers words as they are first looked up, and lists the new ones."""
+
+    def __init__(self, words: list[bytes]):
+        super().__init__(zip(words, range(len(words)), strict=True))
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = place = len(self)
+        return place
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer whose tokens never span white space.
 
-    The tokenizer sees each distinct word once; repeats take its ids from memory.
+    The tokenizer sees a distinct word once; repeats take its ids from memory. When that is
+    full, words that came up again in other texts stay, and the rest is forgotten.
     """
 
     def __init__(self, path: str):
@@ -37,31 +56,79 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
-        new: list[bytes] = []
-
-        class Places(dict):
-            def __missing__(self, word: bytes) -> int:
-                new.append(word)
-                self[word] = place = len(self)
-                return place
-
-        self.places, self.new = Places(), new
-        self.begin, self.size, self.ids = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
+        self.model, self.tails = self.tokenizer.model, {}
+        # Whether lower-case letters reach the model as they are, so that it can be asked without the steps before it.
+        letters, normal = "abcdefghijklmnopqrstuvwxyz", self.tokenizer.normalizer
+        same = normal is None or all(normal.normalize_str(t) == t for t in (letters + _NO_LETTERS, "éñüßœ"))
+        self.direct = same and self.tokenizer.pre_tokenizer is not None and self._pieces(letters) == [letters]
+        self.places = Places([])
+        self.begin, self.size, self.texts = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.uint32)
+
+    def _ids_at(self, at: np.ndarray) -> np.ndarray:
+        size = self.size[at]
+        ends = np.cumsum(size)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.ids[np.repeat(self.begin[at] - ends + size, size) + np.arange(total)]
+
+    def _pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _tail(self, tail: str) -> list[int] | None:
+        """The ids of what follows the letters of a word, or None if it isn't parted from them."""
+        if tail not in self.tails:
+            if len(self.tails) > CACHED_WORDS:
+                self.tails.clear()
+            first, *pieces = self._pieces("a" + tail)
+            self.tails[tail] = [t.id for piece in pieces for t in self.model.tokenize(piece)] if first == "a" else None
+        return self.tails[tail]
+
+    def _parts(self, word: bytes) -> list[int] | None:
+        """The ids of a word of small letters, and of ASCII signs after them; None for any other word."""
+        text = word.decode()
+        letters = text.rstrip(_NO_LETTERS)
+        if not (self.direct and letters.isalpha() and letters == letters.lower()) or "<|" in text:
+            return None
+        tail = self._tail(text[len(letters) :]) if len(letters) < len(text) else []
+        if tail is None:
+            return None
+        known = self.places.get(word[: len(word) - len(text) + len(letters)], len(self.begin))
+        if known < len(self.begin):
+            return self.ids[self.begin[known] : self.begin[known] + self.size[known]].tolist() + tail
+        if letters.isascii():
+            return [t.id for t in self.model.tokenize(letters)] + tail
+        if not unicodedata.is_normalized("NFC", letters):
+            return None
+        return [t.id for piece in self._pieces(letters) for t in self.model.tokenize(piece)] + tail
 
     def _learn(self) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in self.new], add_special_tokens=False)]
+        new = self.places.new
+        found = [self._parts(word) for word in new]
+        others = [word.decode() for word, ids in zip(new, found, strict=True) if ids is None]
+        slow = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        found = [next(slow).ids if ids is None else ids for ids in found]
         size = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))
         self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])
         self.size, self.ids = np.concatenate([self.size, size]), np.concatenate([self.ids, flat])
-        self.new.clear()
+        self.texts = np.concatenate([self.texts, np.zeros(len(new), np.int64)])
+        new.clear()
+        # What is remembered needn't be searched for garbage again and again.
+        gc.freeze()
+
+    def _forget(self) -> None:
+        """Keep the words found in most texts, of those found in more than one."""
+        least = max(1, int(np.partition(self.texts, -CACHED_WORDS // 2)[-CACHED_WORDS // 2]))
+        kept = np.flatnonzero(self.texts > least)
+        words = list(self.places)
+        self.places, self.ids = Places([words[i] for i in kept]), self._ids_at(kept)
+        # Older finds count half, so that words of the past can leave.
+        self.size, self.texts = self.size[kept], self.texts[kept] // 2
+        self.begin = np.cumsum(self.size) - self.size
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.places) > CACHED_WORDS:
-            self.clear()
+            self._forget()
         places = []
         for text in texts:
             data = (text or "").encode("utf-8", "replace")
@@ -71,15 +138,11 @@ class WordEncoder:
                 data = data.lower()
             words = data.split()
             places.append(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
-        if self.new:
+        if self.places.new:
             self._learn()
-        out = []
         for at in places:
-            size = self.size[at]
-            ends = np.cumsum(size)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.ids[np.repeat(self.begin[at] - ends + size, size) + np.arange(total)])
-        return out
+            self.texts[at] += 1
+        return [self._ids_at(at) for at in places]
 
 
 @lru_cache(maxsize=2)

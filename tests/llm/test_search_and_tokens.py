@@ -74,3 +74,15 @@ def test_token_files_give_back_all_ids(spark, odd_docs, odd_rows, no_docs, tmp_p
     assert order == sorted(order, key=lambda i: (i is not None, i or 0))
     token_files.write_token_files(no_docs.select("doc_id", F.lit(b"").alias("ids")), str(tmp_path / "b"))
     assert token_files.read_token_files(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_a_full_memory_keeps_repeated_words_and_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    often = "the day's été, naïve?! straße x2 don't the. Łódź 'tis we'll&& ﬁn é 1,000 ... co-op ǅ İx"
+    for i in range(30):
+        texts = [f"{often} new{i} word{i}'s {chr(97 + i % 26)}{i}$$ é{i}", f"{often.upper()} <|endoftext|>{i}", None]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert len(encoder.places) < 90
+    assert b"the" in encoder.places and b"new1" not in encoder.places
