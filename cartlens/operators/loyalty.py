@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.parsing import strip
 from cartlens.functions.ranking import global_row_number
 from cartlens.operators.kpis import cents, from_cents, round_ratio
 
@@ -80,8 +81,8 @@ def segment_migration(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def deal_effectiveness(wh) -> DataFrame:
     """Per deal: sales, revenue and discount inside and outside its dates, and sales that miss its terms."""
-    deals = wh.dim_deals.select("deal_key", "deal_id", "deal_name", "start_date", "end_date", F.lower(F.trim("category")).alias("_wanted"), "min_purchase")
-    products = wh.dim_products.select("product_key", F.lower(F.trim("category")).alias("_category"))
+    deals = wh.dim_deals.select("deal_key", "deal_id", "deal_name", "start_date", "end_date", F.lower(strip(F.col("category"))).alias("_wanted"), "min_purchase")
+    products = wh.dim_products.select("product_key", F.lower(strip(F.col("category"))).alias("_category"))
     dates = wh.dim_dates.select("date_key", F.col("full_date").alias("_day"))
     # Sums per deal, product and day first, so that the joins see few rows.
     amounts = _sales(wh).where(F.col("deal_key").isNotNull()).join(deals.select("deal_key", "min_purchase"), "deal_key")

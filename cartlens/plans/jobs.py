@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from cartlens.functions.parsing import timestamp_literal
 from cartlens.operators import cleaning, constraints, dimensions, kpis, listings, loyalty, rfm
 from cartlens.plans import etl
+from cartlens.plans.incremental import follows_feeds, load_new_batches
 from cartlens.session import ensure_work_dir
-from cartlens.sources.feeds import Feeds, read_feeds
+from cartlens.sources.feeds import Feeds, data_files, read_feeds
 from cartlens.sources.catalog import with_columns_cast
 from cartlens.sources.warehouse import (
     DIM_CUSTOMERS,
@@ -79,27 +80,24 @@ def _code_digest() -> str:
 CODE_DIGEST = _code_digest()
 
 
-def file_states(spark: SparkSession, path: str) -> list[str]:
-    """Path, size and time of change of every file at ``path``, in any file system that Spark reads."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(where, True)
-    states = []
-    while found.hasNext():
-        f = found.next()
-        states.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return sorted(states)
+FEED_TABLES = {"customers": "customer_feed", "transactions": "transaction_feed", "deals": "deal_feed"}
+SEED_TABLES = ("preload_products", "preload_deals")
+
+
+def _digest(spark: SparkSession, data_dir: str, tables) -> str:
+    """Stands for the library and the files of ``tables`` as they are now."""
+    files = [(f.path, f.state) for t in tables for f in data_files(spark, table_path(data_dir, t))]
+    return hashlib.sha1(f"{data_dir.rstrip('/')}|{files}|{CODE_DIGEST}".encode()).hexdigest()[:16]
 
 
 def input_digest(spark: SparkSession, data_dir: str) -> str:
     """Stands for the library and the input files as they are now; new or changed files lead to another one."""
-    tables = ("customer_feed", "transaction_feed", "deal_feed", "preload_products", "preload_deals")
-    files = [f for t in tables for f in file_states(spark, table_path(data_dir, t))]
-    return hashlib.sha1(f"{files}|{CODE_DIGEST}".encode()).hexdigest()[:16]
+    return _digest(spark, data_dir, (*FEED_TABLES.values(), *SEED_TABLES))
 
 
-def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
-    """The warehouse folder for the input files as they are now."""
-    return f"{ensure_work_dir(spark)}/cartlens/warehouse-{input_digest(spark, data_dir)}"
+def _results_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of what is derived from the input files as they are now."""
+    return f"{ensure_work_dir(spark)}/cartlens/results-{input_digest(spark, data_dir)}"
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, root: str, staging_dir: str | None = None) -> Warehouse:
@@ -118,11 +116,22 @@ _LOADED: dict[str, Warehouse] = {}
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse loaded from ``data_dir``, loading (or finishing the load) when needed."""
-    root = _warehouse_root(spark, data_dir)
-    if root not in _LOADED:
-        _LOADED[root] = load_warehouse(spark, data_dir, root)
-    return _LOADED[root]
+    """The warehouse loaded from ``data_dir``, loading (or finishing the load) when needed.
+
+    Batches that have arrived since the last report are added to it. If an old batch
+    has changed or is gone, all of them are loaded into a new warehouse.
+    """
+    state = input_digest(spark, data_dir)
+    if state not in _LOADED:
+        paths = {feed: table_path(data_dir, table) for feed, table in FEED_TABLES.items()}
+        seeds = [read_table(spark, data_dir, t) for t in SEED_TABLES]
+        root = f"{ensure_work_dir(spark)}/cartlens/warehouse-{_digest(spark, data_dir, SEED_TABLES)}"
+        report = load_new_batches(spark, paths, root, *seeds, RUN_TS)
+        if not follows_feeds(Warehouse(spark, root), report):
+            root = f"{root}-{state}"
+            load_new_batches(spark, paths, root, *seeds, RUN_TS)
+        _LOADED[state] = Warehouse(spark, root)
+    return _LOADED[state]
 
 
 # -- extract and cleaning ------------------------------------------------------
@@ -523,11 +532,11 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_file(spark: SparkSession, data_dir: str) -> str:
-    return f"{_warehouse_root(spark, data_dir)}/training_set"
+    return f"{_results_dir(spark, data_dir)}/training_set"
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{_warehouse_root(spark, data_dir)}/churn_model"
+    return f"{_results_dir(spark, data_dir)}/churn_model"
 
 
 def churn_training_set_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -546,7 +555,7 @@ def trained(spark: SparkSession, data_dir: str) -> tuple:
     """(model, metrics, split, folds) of the churn model trained on the training file, once per session."""
     from cartlens.plans.runs import train_model
 
-    key = _warehouse_root(spark, data_dir)
+    key = _results_dir(spark, data_dir)
     if key not in _TRAINED:
         labels = churn_training_set_run(spark, data_dir)
         _TRAINED[key] = train_model(labels, _model_path(spark, data_dir))

@@ -528,7 +528,7 @@ FROM old o FULL JOIN new n ON o.customer_id = n.customer_id"""
 
 DEAL_EFFECTIVENESS_SQL = "WITH " + _WAREHOUSE + """, s AS (
     SELECT f.*, f.transaction_date >= coalesce(d.start_date, DATE '0001-01-01') AND f.transaction_date <= coalesce(d.end_date, DATE '9999-12-31') AS i,
-      NOT (d.category IS NULL OR lower(trim(d.category)) = 'all' OR coalesce(lower(trim(d.category)) = lower(trim(p.category)), false)) AS wrong,
+      NOT (d.category IS NULL OR lower(""" + _strip("d.category") + """) = 'all' OR coalesce(lower(""" + _strip("d.category") + """) = lower(""" + _strip("p.category") + """), false)) AS wrong,
       coalesce(f.gross_amount < d.min_purchase, false) AS below
     FROM facts f JOIN dim_deals d ON f.deal_id = d.deal_id LEFT JOIN dim_products p ON f.product_id = p.product_id WHERE NOT f.return_flag)
 SELECT d.deal_id, any_value(d.deal_name) AS deal_name, count(*) FILTER (i) AS sales_inside, count(*) FILTER (NOT i) AS sales_outside,

@@ -136,6 +136,31 @@ def import_exports(spark: SparkSession, paths: dict[tuple[str, int], str]) -> Da
     return reduce(DataFrame.unionByName, found)
 
 
+@dataclass(frozen=True)
+class DataFile:
+    """A file as it is now: path, the same as a URI (without the slashes of an empty host), and size and time of change."""
+
+    path: str
+    uri: str
+    state: str
+
+
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """Every data file at ``path``, a file or folder in any file system that Spark reads.
+
+    Like Spark's own readers, leaves out files and folders whose names begin with ``_`` or ``.``.
+    """
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top, listed, files = system.makeQualified(where).toString(), system.listFiles(where, True), []
+    while listed.hasNext():
+        f = listed.next()
+        name = f.getPath().toString()
+        if not any(part[:1] in ("_", ".") for part in name.removeprefix(top).split("/")):
+            files.append(DataFile(name, f.getPath().toUri().toString().replace(":///", ":/"), f"{f.getLen()} {f.getModificationTime()}"))
+    return sorted(files, key=lambda f: f.path)
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The three feeds of one extract, already passed through ``extract``."""
