@@ -33,11 +33,15 @@ FAMILIES = {
     "semitic": "ar he mt am",
     "uralic": "fi et hu",
 }
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters lower-cased, other ASCII characters as one blank.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter. Fractions, circled digits and the like are none."""
+    return any(map(str.isalpha, text))
+
+
 def family_of(lang: str) -> str:
     """The family of a language code such as ``en`` or ``en-GB``."""
     code = re.split("[-_]", lang.lower())[0]
@@ -111,7 +115,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and confidence of each text; ``und`` and 0 without any letter or any learned language."""
         langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = np.array([i for i, t in enumerate(texts) if t and self.families and _LETTER.search(t)], int)
+        known = np.array([i for i, t in enumerate(texts) if t and self.families and has_letter(t)], int)
         if not len(known):
             return langs, scores
         x = np.array([features(texts[i]) for i in known])

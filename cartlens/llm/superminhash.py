@@ -5,10 +5,13 @@ order of its own, and each place keeps its earliest visit. As one shingle never
 takes the same rank in two places, signatures vary less than with independent
 hashes, and a text stops as soon as no later visit could be the earliest.
 
-Signatures are cut into bands. Documents that share a band are candidates, and the
-shingle sets of candidates are compared in full. A band shared by many is not
-compared pair by pair: its documents are first linked to a single leader, then, as
-long as some remain apart, to more and more leaders.
+Signatures are cut into bands. Documents that share a band are candidates, and their
+shingle sets are compared in full. A band shared by many is not compared pair by
+pair. Each document first meets one leader, the candidate most typical of its bands,
+which links groups of copies at once. Documents that still share a band with
+another group meet only those with which they share one of their rarest shingles.
+Two sets can't reach the least similarity without such a shingle, so no link is lost, and
+a passage that thousands of documents have in common brings none of them together.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ MIN_PERCENT = 80
 # 32 bands of 5 places: sets that share four fifths agree on no band three times in a million.
 BANDS = 32
 BAND_PLACES = 5
-# Leaders for each band in the second round, and how much more there are in each later one.
-LEADERS = 8
+# Shingles of all sets together that are few enough to send to every machine.
+BROADCAST_SHINGLES = 8_000_000
 # Shingles whose visiting orders are held at once.
 CHUNK = 1_024
 
@@ -116,52 +119,67 @@ def _shingles(text: Column) -> Column:
     return shingles(text)
 
 
-def _alike(a: str, b: str, percent: int) -> str:
-    """Whether two sets are close enough in size to share ``percent`` per cent of their union."""
-    return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``u``, ``v`` whose sets share at least ``percent`` per cent of their union."""
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    if total <= BROADCAST_SHINGLES:
+        sets = F.broadcast(sets)
     u, v = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "uv")
     both = pairs.join(v, "v").join(u, "u").withColumn("shared", F.size(F.array_intersect("u_set", "v_set")))
     return both.where(100 * F.col("shared") >= percent * (F.size("u_set") + F.size("v_set") - F.col("shared"))).select("u", "v")
 
 
+def _led(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each set ``u`` and the leader ``v`` that it shares most bands with.
+
+    A band is led by the set whose bands have most members in all, which is the one
+    most like the others.
+    """
+    weight = members.join(sized(sizes), "band").groupBy("node").agg(F.sum("size").alias("weight"))
+    leaders = members.join(sized(weight), "node").groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
+    shared = members.join(sized(leaders), "band").where("node != leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("times"))
+    return shared.groupBy(F.col("node").alias("u")).agg(F.max_by("leader", F.struct("times", "leader")).alias("v"))
+
+
+def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``u``, ``v`` of sets of different ``root`` that share one of their rarest shingles and may be similar enough.
+
+    In one order of all shingles, rarest first, similar sets have a common one among the
+    first that each could do without. It must also leave enough shingles after it in both sets.
+    """
+    each = sets.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Shingles of a single set come first in the order, and can't be shared.
+    own = each.join(sized(common), "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("own"))
+    own = own.select("node", "root", "n", F.posexplode("own").alias("i", "s"), (F.col("n") - F.size("own")).alias("alone"))
+    own = own.select("node", "root", "n", F.col("s.shingle").alias("shingle"), (F.col("n") - F.col("alone") - F.col("i")).alias("left"))
+    own = checkpointed(own.where(100 * F.col("left") >= percent * F.col("n")))
+    u, v = (own.select("shingle", *(F.col(c).alias(f"{p}_{c}") for c in ("node", "root", "n", "left"))) for p in "uv")
+    # What both have left is the most that they can share.
+    enough = (100 + percent) * F.least("u_left", "v_left") >= percent * (F.col("u_n") + F.col("v_n"))
+    pairs = u.join(v, "shingle").where("u_node < v_node and u_root != v_root").where(enough)
+    return pairs.select(F.col("u_node").alias("u"), F.col("v_node").alias("v")).distinct()
+
+
 def _links(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` of all distinct sets that links lead to another one."""
-    members = nodes.select("node", "n", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
-    members = staged(members.join(sized(shared), "band"))
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = checkpointed(members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    members = staged(members.join(sized(sizes), "band").drop("size"))
 
     # One text for each set that shares a band.
     wanted = members.select("node").distinct().join(nodes.select("node", "key"), "node")
     texts = docs.select("text", text_key(F.col("text")).alias("key")).join(sized(wanted), "key").groupBy("node").agg(F.first("text").alias("text"))
     sets = staged(texts.select("node", _shingles(F.col("text")).alias("shingles")))
 
-    # First every set meets the leader that it shares most bands with.
-    led = members.where("node != leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("times"))
-    led = led.groupBy(F.col("node").alias("u")).agg(F.max_by("leader", F.struct("times", "leader")).alias("v"))
-    links, leaders = checkpointed(_confirmed(led, sets, percent)), LEADERS
-    while True:
-        classes = checkpointed(connected_components(links))
-        root = F.coalesce("root", "node").alias("root")
-        placed = members.drop("leader").join(classes, "node", "left").select("band", "node", "n", root)
-        apart = placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-        # Bands of up to LEADERS sets, and larger ones later on, have had all their pairs compared.
-        done = leaders // LEADERS if leaders > LEADERS else 0
-        apart = checkpointed(apart.where((F.col("lo") < F.col("hi")) & (F.col("size") > done)).select("band", "size"))
-        if apart.isEmpty():
-            return classes
-        # The same sets lead in all their bands, so that few different pairs come up.
-        open_bands = checkpointed(placed.join(sized(apart), "band"))
-        chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        heads = open_bands.where(chance < F.lit(float(leaders)) / F.col("size"))
-        heads = heads.select("band", F.col("node").alias("v"), F.col("n").alias("v_n"), F.col("root").alias("v_root"))
-        pairs = open_bands.join(heads, "band").where("root != v_root").where(_alike("n", "v_n", percent))
-        pairs = pairs.select(F.least("node", "v").alias("u"), F.greatest("node", "v").alias("v")).distinct()
-        links = checkpointed(links.union(_confirmed(pairs, sets, percent)))
-        leaders *= LEADERS
+    links = checkpointed(_confirmed(_led(members, sizes), sets, percent))
+    classes = checkpointed(connected_components(links))
+    placed = members.join(sized(classes), "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    apart = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("band")
+    open_nodes = checkpointed(placed.join(sized(apart), "band").select("node", "root").distinct())
+    sets = sets.join(sized(open_nodes), "node")
+    more = _confirmed(_sharing_rare(sets, percent), sets, percent)
+    return connected_components(links.union(checkpointed(more)))
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -179,7 +197,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     signed = docs.select("doc_id", "text", text_key(F.col("text")).alias("key")).withColumn("own", _signed(F.col("text")))
     rows = staged(signed.select("doc_id", "key", "own.*"))
     nodes = rows.where("node is not null").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("bands").alias("bands"), F.min("key").alias("key"), F.min("doc_id").alias("first")
+        F.first("bands").alias("bands"), F.min("key").alias("key"), F.min("doc_id").alias("first")
     )
     nodes = staged(nodes)
     named = _links(nodes, docs, percent).join(nodes.select("node", "first"), "node")

@@ -79,3 +79,8 @@ def test_odd_rows_get_scores(spark, odd_docs, odd_rows, no_docs, labelled):
     found = odd_docs.select("text", language_id.language(F.col("text"), model).alias("x")).select("text", "x.*").collect()
     assert len(found) == len(odd_rows) and all(0 <= r["score"] <= 1 for r in found)
     assert all(r["lang_pred"] == "und" for r in found if not labelled or not (r["text"] or "").strip())
+
+
+def test_signs_that_count_as_numbers_are_no_letters():
+    assert not any(map(language_id.has_letter, ["", "½ ² ① 7 _ !", "\n"]))
+    assert all(map(language_id.has_letter, ["½ a", "é", "字", "ß!"]))

@@ -47,10 +47,8 @@ def test_equals_comparing_all_pairs_on_odd_rows(odd_docs, odd_rows, no_docs):
     assert sm.near_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("leaders", [1, 8])
-def test_chains_of_copies_of_copies_are_linked(spark, monkeypatch, leaders):
+def test_chains_of_copies_of_copies_are_linked(spark):
     # Made-up families: each text changes a few words of an earlier one, so that most members are not alike.
-    monkeypatch.setattr(sm, "LEADERS", 2 if leaders == 1 else leaders)
     draw = random.Random(8)
     texts = []
     for family in range(4):
