@@ -295,3 +295,45 @@ def rejected_lines(feeds) -> DataFrame:
         .unionByName(rejected(deals, "deals", "deal_id", F.when(~known_deal, "missing key").when(again, "repeated")))
         .unionByName(rejected(sales, "transactions", "transaction_id", reasons))
     )
+
+
+def replaced_values(feeds) -> DataFrame:
+    """Every cell that cleaning replaces by a default or drops, on all lines, also those that the load discards.
+
+    ``original`` is the cell as extracted (NULL when missing), ``replacement`` what cleaning makes of it, as
+    text. Unreadable or missing numbers become a default, quantities lose their fraction, a missing return flag is
+    ``false``, and an unreadable date or a deal that the batch doesn't know becomes NULL. Changes of case,
+    white space or rounding aren't listed.
+    """
+    def replaced(lines: DataFrame, feed: str, rules: dict[str, Column]) -> DataFrame:
+        cells = [
+            F.when(rule.isNotNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("original"), F.nullif(rule, F.lit("")).alias("replacement")))
+            for c, rule in rules.items()
+        ]
+        found = lines.select(F.lit(feed).alias("feed"), "feed_line", "batch_no", F.explode(F.array_compact(F.array(*cells))).alias("cell"))
+        return found.select("feed", "feed_line", "batch_no", "cell.*")
+
+    # Each rule gives the replacement, an empty text for NULL, or NULL if the cell stays.
+    def dropped_date(c: str) -> Column:
+        return F.when(F.col(c).isNotNull() & iso_date(F.col(c)).isNull(), "")
+
+    def default(value: Column, text: str) -> Column:
+        return F.when(value.isNull(), text)
+
+    amount = number(F.col("quantity"))
+    whole = amount.try_cast("int")
+    quantity = F.coalesce(default(whole, "1"), F.when(amount != whole, whole.cast("string")))
+    known = feeds.deals.where("deal_id is not null").select("batch_no", "deal_id", F.lit(True).alias("_known")).distinct()
+    sales = feeds.transactions.join(known, ["batch_no", "deal_id"], "left")
+    return (
+        replaced(feeds.customers, "customers", {"signup_date": dropped_date("signup_date")})
+        .union(replaced(sales, "transactions", {
+            "quantity": quantity, "unit_price": default(number(F.col("unit_price")), "0"), "discount": default(number(F.col("discount")), "0"),
+            "return_flag": default(F.col("return_flag"), "false"), "transaction_date": dropped_date("transaction_date"),
+            "deal_id": F.when(F.col("deal_id").isNotNull() & F.col("_known").isNull(), ""),
+        }))
+        .union(replaced(feeds.deals, "deals", {
+            "discount_percent": default(decimal_number(F.col("discount_percent"), 5, 2), "0"), "min_purchase": default(decimal_number(F.col("min_purchase"), 18, 2), "0"),
+            "start_date": dropped_date("start_date"), "end_date": dropped_date("end_date"),
+        }))
+    )

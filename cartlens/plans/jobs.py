@@ -201,6 +201,11 @@ def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rejected_lines(feeds(spark, data_dir))
 
 
+def replaced_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed values that cleaning replaces by a default or drops, so that wrong revenue can be traced to its source."""
+    return cleaning.replaced_values(feeds(spark, data_dir))
+
+
 def date_dimension(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
     """One calendar row per day between the first and last cleaned transaction date."""
     return dimensions.date_dimension(clean_transactions(spark, data_dir, batch))

@@ -100,7 +100,7 @@ _RETURN_FLAG = (
 
 _COERCED = (
     "SELECT feed_line, batch_no, transaction_id, customer_id, product_id, product_name, category, "
-    f"coalesce(TRY_CAST(trunc({_num('quantity')}) AS INTEGER), 1) AS quantity, "
+    f"coalesce(TRY_CAST(trunc(({_num("quantity")})) AS INTEGER), 1) AS quantity, "
     f"coalesce({_num('unit_price')}, 0.0) AS unit_price, coalesce({_num('discount')}, 0.0) AS discount, "
     f"{_date('transaction_date')} AS transaction_date, deal_id, {_RETURN_FLAG} AS return_flag FROM tx"
 )
@@ -536,3 +536,25 @@ SELECT d.deal_id, any_value(d.deal_name) AS deal_name, count(*) FILTER (i) AS sa
   coalesce(sum(discount_amount) FILTER (i), 0) AS discount_inside, coalesce(sum(discount_amount) FILTER (NOT i), 0) AS discount_outside,
   count(*) FILTER (wrong) AS wrong_category, count(*) FILTER (below) AS below_minimum
 FROM dim_deals d LEFT JOIN s ON d.deal_id = s.deal_id GROUP BY d.deal_id"""
+
+
+def _replaced(feed: str, column: str, rule: str, replacement: str) -> str:
+    """Cells of ``column`` for which ``rule`` holds, with what cleaning makes of them."""
+    return f"SELECT '{feed}' AS feed, feed_line, batch_no, '{column}' AS column_name, {column} AS original, {replacement} AS replacement FROM {feed} WHERE {rule}"
+
+
+_COUNT = f"TRY_CAST(trunc(({_num("quantity")})) AS INTEGER)"
+_REPLACED = [
+    *[(f, c, f"{c} IS NOT NULL AND ({_date(c)}) IS NULL", "NULL")
+      for f, c in (("customers", "signup_date"), ("transactions", "transaction_date"), ("deals", "start_date"), ("deals", "end_date"))],
+    *[("transactions", c, f"({_num(c)}) IS NULL", "'0'") for c in ("unit_price", "discount")],
+    *[("deals", c, f"({_num(c)}) IS NULL", "'0'") for c in ("discount_percent", "min_purchase")],
+    ("transactions", "quantity", f"({_num('quantity')}) IS NULL", "'1'"),
+    ("transactions", "quantity", f"({_num('quantity')}) <> {_COUNT}", f"{_COUNT}::VARCHAR"),
+    ("transactions", "return_flag", "return_flag IS NULL", "'false'"),
+    ("transactions", "deal_id", "deal_id IS NOT NULL AND (batch_no, deal_id) NOT IN (SELECT (batch_no, deal_id) FROM deals WHERE deal_id IS NOT NULL)", "NULL"),
+]
+REPLACED_FEED_VALUES_SQL = (
+    f"WITH customers AS ({EXTRACT_CUSTOMER_FEED_SQL}), transactions AS ({EXTRACT_TRANSACTION_FEED_SQL}), deals AS ({EXTRACT_DEAL_FEED_SQL}) "
+    + " UNION ALL ".join(_replaced(*r) for r in _REPLACED)
+)

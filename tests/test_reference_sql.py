@@ -66,6 +66,7 @@ CASES = {
     "segment_members": (jobs.segment_members, ref.SEGMENT_MEMBERS_SQL, True),
     "prediction_listing": (jobs.prediction_listing, ref.PREDICTION_LISTING_SQL, True),
     "top_at_risk": (jobs.top_at_risk, ref.TOP_AT_RISK_SQL, True),
+    "replaced_feed_values": (jobs.replaced_feed_values, ref.REPLACED_FEED_VALUES_SQL, False),
     "customer_lifetime_value": (jobs.customer_lifetime_value, ref.CUSTOMER_LIFETIME_VALUE_SQL, False),
     "cohort_retention": (jobs.cohort_retention, ref.COHORT_RETENTION_SQL, False),
     "segment_migration": (jobs.segment_migration, ref.SEGMENT_MIGRATION_SQL, False),
