@@ -31,7 +31,7 @@ MIN_PERCENT = 80
 BANDS = 32
 BAND_PLACES = 5
 # Shingles of all sets together that are few enough to send to every machine.
-BROADCAST_SHINGLES = 8_000_000
+BROADCAST_SHINGLES = 2_000_000
 # Shingles whose visiting orders are held at once.
 CHUNK = 1_024
 
