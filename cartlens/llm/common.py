@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,28 @@ def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+# The columns of documents that operators read; tables may have any others beside them.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _column(name: str, own: Collection[str]) -> Column:
+    return F.col(f"`{name}`" if name in own else f"others.`{name}`").alias(name)
+
+
+def packed(docs: DataFrame, own: Collection[str] = DOCUMENT_COLUMNS) -> DataFrame:
+    """``docs`` with all columns but ``own`` in a struct ``others``, where their names can't clash with those of a step."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    return docs.select(*[c for c in docs.columns if c in own], (F.struct(*rest) if rest else F.lit(None)).alias("others"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame, *added: str, own: Collection[str] = DOCUMENT_COLUMNS) -> DataFrame:
+    """``found``, which stems from ``packed(docs)``, with the columns of ``docs`` as they were, then the ``added`` ones.
+
+    An added column takes the place of one with the same name.
+    """
+    return found.select(*[_column(c, own) for c in docs.columns if c not in added], *added)
+
+
 def text_key(text: Column) -> Column:
     """A number that tells texts under the same document id apart."""
     return F.xxhash64(text)

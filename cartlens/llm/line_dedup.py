@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import read_table, run_begins, run_ends, text_key
+from cartlens.llm.common import packed, read_table, run_begins, run_ends, text_key, unpacked
 
 WINDOW_LINES = 3
 # Fewer lines than a window has are one too if they hold more words than this.
@@ -30,7 +30,7 @@ def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES, passage_word
     that is in a third of all documents is reduced to its first place before the
     shuffle.
     """
-    docs = docs.drop("n_lines", "n_removed").withColumn("_key", text_key(F.col("text")))
+    whole, docs = docs, packed(docs).withColumn("_key", text_key(F.col("text")))
     lines = F.split("text", "\n", -1)
 
     def windows_of(n: int) -> Column:
@@ -74,12 +74,13 @@ def drop_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES, passage_word
     )
     joined = docs.join(covered, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_doc_key")), "left")
     changed = F.col("_covered").isNotNull()
-    return joined.select(
+    found = joined.select(
         *[F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else c
           for c in docs.columns if c != "_key"],
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.when(changed, F.size("_covered")).otherwise(0).alias("n_removed"),
     )
+    return unpacked(found, whole, "n_lines", "n_removed")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import read_table, staged
+from cartlens.llm.common import packed, read_table, staged, unpacked
 
 # Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -168,7 +168,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: repeated, once or not at all.
 
     A document of which only a part is needed to fill a quota is taken whole.
-    Documents without words carry nothing to a mix and go.
+    Documents without words carry nothing to a mix and go. Rows that repeat id and text
+    are taken equally often. All columns are returned as they are, whatever their names.
     """
     taken = mix_sources(docs, n_words(F.col("text")), F.array("source")).where("taken > 0")
     # Rows that repeat id and text share what they are taken for.
@@ -176,7 +177,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    taken = packed(docs).join(copies, same)
+    return unpacked(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))), docs)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import read_table, run_begins, run_ends, sized, staged, text_key
+from cartlens.llm.common import packed, read_table, run_begins, run_ends, sized, staged, text_key, unpacked
 
 WINDOW_WORDS = 13
 
@@ -146,10 +146,14 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS,
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones."""
+    """``docs`` without the contaminated ones.
+
+    Null and empty texts stay. Rows that repeat id and text stay or go together. All columns are
+    returned as they are, whatever their names.
+    """
     bad = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("_doc"), F.col("key").alias("_key")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_key(F.col("text")) == F.col("_key"))
-    return docs.join(sized(staged(bad)), same, "left_anti")
+    return unpacked(packed(docs).join(sized(staged(bad)), same, "left_anti"), docs)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import checkpointed, read_table
+from cartlens.llm.common import DOCUMENT_COLUMNS, checkpointed, packed, read_table, unpacked
 
 # Rows that are put in order together in one task.
 PIECE_ROWS = 100_000
@@ -85,6 +85,10 @@ def _axes(docs: DataFrame, dims: tuple[str, ...], bits: int) -> list[Column]:
     ]
 
 
+# Columns that sharding adds.
+ADDED = ("curve", "shard", "slot")
+
+
 def hilbert_shards(
     docs: DataFrame, shards: int, dims: tuple[str, ...] = ("lang", "source", "n_chars"), bits: int = 4,
 ) -> DataFrame:
@@ -100,14 +104,15 @@ def hilbert_shards(
     a crowded cell are brought together. No cell is ordered in a single task:
     its rows are spread over pieces of about ``PIECE_ROWS`` by a hash.
     """
-    docs = docs.drop("curve", "shard", "slot")
+    own = {*DOCUMENT_COLUMNS, *dims}
+    whole, docs = docs, packed(docs, own)
     cell = [f"_axis_{i}" for i in range(len(dims))]
     placed = docs.withColumns(dict(zip(cell, _axes(docs, dims, bits))))
     cells = placed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"))
     cells = cells.select(*cell, F.ceil(F.col("_rows") / PIECE_ROWS).alias("_pieces"))
     # Saved, because Spark would otherwise test the curve for nulls on every document.
     cells = checkpointed(with_hilbert_index(checkpointed(cells), cell, bits))
-    values = [c for c, kind in docs.dtypes if "<" not in kind and kind != "variant"]
+    values = [f"`{c}`" if c in own else f"others.`{c}`" for c, kind in whole.dtypes if "<" not in kind and kind != "variant" and c not in ADDED]
     pieces = placed.join(F.broadcast(cells), cell).withColumn("_piece", F.pmod(F.xxhash64("doc_id"), F.col("_pieces")))
     in_order = Window.partitionBy().orderBy("curve", "_piece")
     before = pieces.groupBy("curve", "_piece").agg(F.count(F.lit(1)).alias("_rows")).select(
@@ -118,14 +123,14 @@ def hilbert_shards(
     within = Window.partitionBy("curve", "_piece").orderBy("doc_id", F.xxhash64(*values))
     rank = F.col("_before") + F.col("_local") - 1
     first = F.expr(f"(shard * _all + {shards - 1}) div {shards}")
-    return (
+    dealt = (
         pieces.withColumn("_local", F.row_number().over(within))
         .join(F.broadcast(before), ["curve", "_piece"])
         .withColumn("_rank", rank)
         .withColumn("shard", F.expr(f"cast(_rank * {shards} div _all as int)"))
         .withColumn("slot", F.col("_rank") - first)
-        .select(*docs.columns, "curve", "shard", "slot")
     )
+    return unpacked(dealt, whole, *ADDED, own=own)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

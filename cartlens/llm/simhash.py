@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import checkpointed, read_table, sized, text_key
+from cartlens.llm.common import checkpointed, packed, read_table, sized, text_key, unpacked
 from cartlens.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -208,11 +208,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component: the one whose id names it.
 
     Documents without an id stay only if no other of their component has one, one for each.
+    Null and empty texts are copies of each other. Of rows that repeat id and text one stays.
+    All columns are returned as they are, whatever their names.
     """
     chosen = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     chosen = chosen.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")).alias("print")).agg(F.min("key").alias("_key"))
     same = F.col("doc_id").eqNullSafe(F.col("component_id")) & (text_key(F.col("text")) == F.col("_key"))
-    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return unpacked(packed(docs).join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"]), docs)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

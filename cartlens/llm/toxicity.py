@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.common import held_out, read_table, sized
+from cartlens.llm.common import held_out, packed, read_table, sized, unpacked
 from cartlens.llm.sampling import labelled_sample
 
 ROWS = 1 << 16
@@ -276,8 +276,12 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier, trained on the labelled ones, holds for toxic."""
-    return with_toxicity(docs, fit_toxicity(docs, labels)).where(~F.col("toxic")).select(*docs.columns)
+    """``docs`` without those that the classifier, trained on the labelled ones, holds for toxic.
+
+    Null and empty texts are scored as texts without words. Rows that repeat a text in the same
+    language stay or go together. All columns are returned as they are, whatever their names.
+    """
+    return unpacked(with_toxicity(packed(docs), fit_toxicity(docs, labels)).where(~F.col("toxic")), docs)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
