@@ -23,7 +23,7 @@ from cartlens.functions.joins import first_by_order
 from cartlens.functions.parsing import timestamp_literal
 from cartlens.functions.ranking import arrival_key, ordinal_row_number
 from cartlens.sources.catalog import with_columns_cast
-from cartlens.sources.warehouse import DIM_CUSTOMERS, DIM_DATES, DIM_DEALS, DIM_PRODUCTS, FACT_TRANSACTIONS
+from cartlens.sources.warehouse import DIM_CUSTOMERS, DIM_DATES, DIM_DEALS, DIM_PRODUCTS, SALE_MONTH, STORED_FACTS, month_number
 
 FEED_ORDER = ("batch_no", "feed_line")
 
@@ -190,25 +190,29 @@ def resolve_fact_keys(
 
 
 def append_facts(
-    facts: DataFrame, keyed: DataFrame, run_ts: dt.datetime, start: int | None = None, bounds=None
+    facts: DataFrame, keyed: DataFrame, run_ts: dt.datetime, start: int | None = None, bounds=None,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """New fact rows: transaction ids not loaded before, keyed after the current maximum.
 
     A resent id is ignored even when its values changed, so reloading a batch
-    adds nothing.
+    adds nothing. ``repeated`` may name the ids of ``keyed`` that were loaded before; otherwise
+    all loaded ones are compared. The month of the sale is added, by which facts are stored.
     """
-    fresh = keyed.join(facts.select("transaction_id"), "transaction_id", "left_anti")
+    known = facts if repeated is None else repeated
+    fresh = keyed.join(known.select("transaction_id"), "transaction_id", "left_anti")
     fresh = fresh.withColumns(
         {
             "unit_price": F.round(F.col("unit_price").try_cast("decimal(38,12)"), 2).try_cast("decimal(18,2)"),
             "discount": F.round(F.col("discount").try_cast("decimal(38,12)"), 4).try_cast("decimal(5,4)"),
             "created_at": timestamp_literal(run_ts),
+            SALE_MONTH: month_number(F.col("transaction_date")),
         }
     )
     fresh = assign_surrogate_keys(
         facts, fresh, "transaction_key", arrival_key(F.col("batch_no"), F.col("feed_line")), start, bounds
     )
-    return with_columns_cast(fresh, FACT_TRANSACTIONS)
+    return with_columns_cast(fresh, STORED_FACTS)
 
 
 def fact_view(wh) -> DataFrame:

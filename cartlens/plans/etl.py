@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.ranking import arrival_key
 from cartlens.operators import cleaning, dimensions
+from cartlens.operators.loaded_ids import ID_FILTERS, repeated_ids, with_new_ids
 from cartlens.sources.feeds import Feeds, spread
 from cartlens.sources.staging import write_staging
-from cartlens.sources.warehouse import ETL_COUNTS, ETL_ROW_COUNTS, TABLES, Warehouse, reset_tables
+from cartlens.sources.warehouse import ETL_COUNTS, ETL_ROW_COUNTS, FACT_ID_FILTERS, TABLES, Warehouse, reset_tables
 
 
 
@@ -118,9 +119,13 @@ def load_batch(
     keyed = dimensions.resolve_fact_keys(
         with_product, dim_customers, dim_products, dim_dates, dim_deals
     )
+    loaded = wh.fact_transactions.select("transaction_id")
+    filters = cat.read_or_empty(FACT_ID_FILTERS, ID_FILTERS)
+    repeated = repeated_ids(with_product.select("transaction_id"), loaded, filters)
     facts = stage("fact_transactions", dimensions.append_facts(
-        wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"]
+        wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"], repeated=repeated
     ), "append", TABLES["fact_transactions"])
+    stage(FACT_ID_FILTERS, with_new_ids(filters, facts.select("transaction_id"), loaded), "replace", ID_FILTERS)
     # Loading a batch again replaces its counts.
     earlier = cat.read_or_empty(ETL_COUNTS, ETL_ROW_COUNTS).where(F.col("batch_no") != batch_no)
     stage(ETL_COUNTS, earlier.unionByName(cleaning.etl_row_counts(batch_feeds)), "replace", ETL_ROW_COUNTS)

@@ -37,8 +37,10 @@ COMMIT_SCHEMA = T.StructType(
 class Catalog:
     """Tables of one warehouse folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, folders: Mapping[str, str] | None = None):
         self.spark = spark
+        # Tables whose rows are stored in a folder for each value of a column.
+        self.folders = folders or {}
         self.root = root.rstrip("/")
         self._rows: list | None = None
         self._staged = 0
@@ -92,11 +94,15 @@ class Catalog:
         rows.sort(key=lambda r: r.version)
         last_replace = max((i for i, r in enumerate(rows) if r.mode == "replace"), default=-1)
         live = rows[max(last_replace, 0):]
-        paths = [self.table_path(name, r.version) for r in live]
+        return self._read_paths(name, schema, *[self.table_path(name, r.version) for r in live])
+
+    def _read_paths(self, name: str, schema: T.StructType | None, *paths: str) -> DataFrame:
         reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        if name in self.folders:
+            reader = reader.option("basePath", f"{self.root}/tables/{name}")
+        if schema is None:
+            return reader.parquet(*paths)
+        return reader.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def stage(self, name: str, frame: DataFrame, schema: T.StructType | None = None) -> tuple[str, int, DataFrame]:
         """Write ``frame`` as a new, not yet visible version of ``name``; return it read back.
@@ -107,9 +113,12 @@ class Catalog:
         version = self._next_version() + self._staged
         self._staged += 1
         path = self.table_path(name, version)
-        frame.write.mode("overwrite").parquet(path)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return name, version, reader.parquet(path)
+        if folder := self.folders.get(name):
+            # Adaptive execution splits a value with many rows over several files and joins small ones in a task.
+            frame.hint("rebalance", folder).write.mode("overwrite").partitionBy(folder).parquet(path)
+        else:
+            frame.write.mode("overwrite").parquet(path)
+        return name, version, self._read_paths(name, schema or frame.schema, path)
 
     def commit_staged(self, step: int, label: str, staged: list[tuple[str, int, str]]) -> None:
         """Make staged versions ``(name, version, mode)`` visible in one commit file."""

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.parsing import timestamp_literal
 from cartlens.functions.ranking import global_row_number
+from cartlens.operators.loaded_ids import ID_FILTERS
 from cartlens.session import ensure_work_dir
 from cartlens.sources.catalog import Catalog, with_columns_cast
 
@@ -48,6 +49,9 @@ FACT_TRANSACTIONS = _schema(
     ("gross_amount", MONEY), ("discount_amount", MONEY), ("net_amount", MONEY), ("return_flag", B),
     ("created_at", TS),
 )
+# Facts are stored in a folder for each month of sale, such as 202403.
+SALE_MONTH = "sale_month"
+STORED_FACTS = _schema(*[(f.name, f.dataType) for f in FACT_TRANSACTIONS.fields], (SALE_MONTH, I))
 CUSTOMER_SEGMENTS = _schema(
     ("id", L), ("customer_id", S), ("recency_days", I), ("frequency", I), ("monetary", MONEY),
     ("rfm_score", T.DecimalType(5, 2)), ("segment_label", S), ("churn_risk", S), ("computed_at", TS),
@@ -64,6 +68,9 @@ ETL_ROW_COUNTS = _schema(
     ("feed", S), ("batch_no", I), ("extracted", L), ("dropped_missing_keys", L), ("dropped_other", L), ("kept", L),
 )
 
+# Bloom filters of the loaded transaction ids.
+FACT_ID_FILTERS = "fact_id_filters"
+
 # The seven tables in creation order.
 TABLES: dict[str, T.StructType] = {
     "dim_customers": DIM_CUSTOMERS,
@@ -76,12 +83,17 @@ TABLES: dict[str, T.StructType] = {
 }
 
 
+def month_number(date: Column) -> Column:
+    """The month of a date as a number, such as 202403."""
+    return F.year(date) * 100 + F.month(date)
+
+
 class Warehouse:
     """Typed access to the seven tables of one warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.catalog = Catalog(spark, root)
+        self.catalog = Catalog(spark, root, folders={"fact_transactions": SALE_MONTH})
 
     @property
     def root(self) -> str:
@@ -90,6 +102,15 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.catalog.read(name, TABLES[name])
 
+    def sales(self, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+        """Facts of all months that the days from ``start`` to ``end`` touch. Files of other months aren't read."""
+        rows = self.catalog.read("fact_transactions", STORED_FACTS)
+        if start is not None:
+            rows = rows.where(F.col(SALE_MONTH) >= month_number(F.lit(start).cast("date")))
+        if end is not None:
+            rows = rows.where(F.col(SALE_MONTH) <= month_number(F.lit(end).cast("date")))
+        return rows.drop(SALE_MONTH)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)
@@ -121,9 +142,11 @@ def reset_tables(
     deals = with_columns_cast(seed_keys(preload_deals, "deal_id", "deal_key").withColumn("created_at", ts), DIM_DEALS)
     writes = {}
     for name, schema in TABLES.items():
-        frame = {"dim_products": products, "dim_deals": deals}.get(name, spark.createDataFrame([], schema))
+        empty = spark.createDataFrame([], STORED_FACTS if name == "fact_transactions" else schema)
+        frame = {"dim_products": products, "dim_deals": deals}.get(name, empty)
         writes[name] = (frame.coalesce(1), "replace")
     writes[ETL_COUNTS] = (spark.createDataFrame([], ETL_ROW_COUNTS).coalesce(1), "replace")
+    writes[FACT_ID_FILTERS] = (spark.createDataFrame([], ID_FILTERS).coalesce(1), "replace")
     wh = Warehouse(spark, root)
     wh.catalog.commit(0, "reset", writes)
     return wh
