@@ -8,6 +8,8 @@ an id repeated many times costs one row per map task in the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +49,14 @@ def normalize_customers(raw: DataFrame) -> DataFrame:
     return raw.withColumns(tidy).select(*CUSTOMER_COLUMNS)
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Normalized customers with an id and an email, first row per id in feed order.
+def clean_customers(raw: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Normalized customers with an id and an email, first row per id (or other ``keys``) in feed order.
 
     Rows without id or email are dropped before the choice, so an incomplete
     record never hides a later complete one. An all-space email survives as ''.
     """
     valid = normalize_customers(raw).filter(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-    return first_by_order(valid, ["customer_id"], FEED_ORDER)
+    return first_by_order(valid, keys, FEED_ORDER)
 
 
 def clean_deals(raw: DataFrame) -> DataFrame:

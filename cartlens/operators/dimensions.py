@@ -23,7 +23,9 @@ from cartlens.functions.joins import first_by_order
 from cartlens.functions.parsing import timestamp_literal
 from cartlens.functions.ranking import arrival_key, ordinal_row_number
 from cartlens.sources.catalog import with_columns_cast
-from cartlens.sources.warehouse import DIM_CUSTOMERS, DIM_DATES, DIM_DEALS, DIM_PRODUCTS, SALE_MONTH, STORED_FACTS, month_number
+from cartlens.sources.warehouse import (
+    CUSTOMER_SLICE, DAILY_SUMS, DIM_CUSTOMERS, DIM_DATES, DIM_DEALS, DIM_PRODUCTS, SALE_MONTH, STORED_FACTS, customer_slice, month_number,
+)
 
 FEED_ORDER = ("batch_no", "feed_line")
 
@@ -191,13 +193,14 @@ def resolve_fact_keys(
 
 def append_facts(
     facts: DataFrame, keyed: DataFrame, run_ts: dt.datetime, start: int | None = None, bounds=None,
-    repeated: DataFrame | None = None,
+    repeated: DataFrame | None = None, bits: int = 0,
 ) -> DataFrame:
     """New fact rows: transaction ids not loaded before, keyed after the current maximum.
 
     A resent id is ignored even when its values changed, so reloading a batch
     adds nothing. ``repeated`` may name the ids of ``keyed`` that were loaded before; otherwise
-    all loaded ones are compared. The month of the sale is added, by which facts are stored.
+    all loaded ones are compared. The month of the sale and the customer's slice (``bits`` long) are
+    added, by which facts are stored.
     """
     known = facts if repeated is None else repeated
     fresh = keyed.join(known.select("transaction_id"), "transaction_id", "left_anti")
@@ -207,6 +210,7 @@ def append_facts(
             "discount": F.round(F.col("discount").try_cast("decimal(38,12)"), 4).try_cast("decimal(5,4)"),
             "created_at": timestamp_literal(run_ts),
             SALE_MONTH: month_number(F.col("transaction_date")),
+            CUSTOMER_SLICE: customer_slice(F.col("customer_key"), bits),
         }
     )
     fresh = assign_surrogate_keys(
@@ -215,6 +219,15 @@ def append_facts(
     return with_columns_cast(fresh, STORED_FACTS)
 
 
+def daily_sums(facts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Orders, units and amounts of ``facts`` per day, product, deal and return flag, added to ``earlier`` sums."""
+    keys = ["date_key", "product_key", "deal_key", "return_flag"]
+    sums = facts.select(*keys, F.lit(1).alias("orders"), "quantity", "net_amount", "discount_amount")
+    if earlier is not None:
+        sums = sums.union(earlier.select(sums.columns))
+    return with_columns_cast(sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in keys]), DAILY_SUMS)
+
+
 def fact_view(wh) -> DataFrame:
     """Fact rows with their natural ids, sale date and deal id: the flat view reports use."""
     f = wh.fact_transactions

@@ -1,6 +1,7 @@
 """Revenue, order, customer and churn KPIs, and grouped reports.
 
-Every report aggregates the fact table by a surrogate key first and joins the
+Revenue by month, category, product and deal comes from sums that each load keeps up
+to date, without reading the facts. Every report aggregates by a surrogate key first and joins the
 small aggregate to its dimension afterwards, so a skewed product or customer
 never concentrates fact rows in one task, and the join touches one row per key.
 
@@ -136,9 +137,9 @@ def dashboard_kpis(wh, as_of: dt.date | str = AS_OF, days: int = CHURN_DAYS, new
 
 
 def _sales_by(wh, key: str) -> DataFrame:
-    """Sales revenue (in cents) and sale rows per surrogate key."""
-    f = wh.fact_transactions.filter(~F.col("return_flag"))
-    return f.groupBy(key).agg(F.sum(cents(F.col("net_amount"))).alias("_cents"), F.count(F.lit(1)).alias("orders"))
+    """Sales revenue (in cents) and sale rows per surrogate key, from the daily sums."""
+    f = wh.daily_sales.filter(~F.col("return_flag"))
+    return f.groupBy(key).agg(F.sum(cents(F.col("net_amount"))).alias("_cents"), F.sum("orders").alias("orders"))
 
 
 def monthly_revenue(wh) -> DataFrame:
@@ -191,9 +192,9 @@ def top_products(wh, n: int = 10) -> DataFrame:
 
 def deal_usage(wh) -> DataFrame:
     """Fact rows and discount given per deal name, returns included, most used first."""
-    f = wh.fact_transactions.filter(F.col("deal_key").isNotNull())
+    f = wh.daily_sales.filter(F.col("deal_key").isNotNull())
     per_deal = f.groupBy("deal_key").agg(
-        F.count(F.lit(1)).alias("usage_count"), F.sum(cents(F.col("discount_amount"))).alias("_cents")
+        F.sum("orders").alias("usage_count"), F.sum(cents(F.col("discount_amount"))).alias("_cents")
     )
     deals = wh.dim_deals.select("deal_key", "deal_name")
     grouped = per_deal.join(deals, "deal_key", "inner").groupBy("deal_name").agg(

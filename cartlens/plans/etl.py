@@ -20,8 +20,9 @@ from cartlens.operators import cleaning, dimensions
 from cartlens.operators.loaded_ids import ID_FILTERS, repeated_ids, with_new_ids
 from cartlens.sources.feeds import Feeds, spread
 from cartlens.sources.staging import write_staging
-from cartlens.sources.warehouse import ETL_COUNTS, ETL_ROW_COUNTS, FACT_ID_FILTERS, TABLES, Warehouse, reset_tables
-
+from cartlens.sources.warehouse import (
+    DAILY_SALES, ETL_COUNTS, ETL_ROW_COUNTS, FACT_ID_FILTERS, MERGE_AFTER, TABLES, Warehouse, reset_tables, slice_bits,
+)
 
 
 class BatchLoad:
@@ -39,7 +40,7 @@ class BatchLoad:
         self.products = dimensions.product_dimension(self.transactions).checkpoint(eager=True)
 
     def bounds(self) -> dict[str, tuple]:
-        """Lowest and highest arrival key of each cleaned frame, and the day range, in one job."""
+        """Lowest and highest arrival key of each cleaned frame, the day range and the number of ``lines``, in one job."""
         arrival = arrival_key(F.col("batch_no"), F.col("feed_line"))
         parts = [
             frame.agg(F.lit(name).alias("frame"), F.min(arrival).alias("lo"), F.max(arrival).alias("hi"))
@@ -48,6 +49,7 @@ class BatchLoad:
         ]
         day = F.unix_date(F.col("transaction_date")).cast("long")
         parts.append(self.transactions.agg(F.lit("days").alias("frame"), F.min(day).alias("lo"), F.max(day).alias("hi")))
+        parts.append(self.transactions.agg(F.lit("lines").alias("frame"), F.lit(0).cast("long").alias("lo"), F.count(F.lit(1)).alias("hi")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -122,9 +124,15 @@ def load_batch(
     loaded = wh.fact_transactions.select("transaction_id")
     filters = cat.read_or_empty(FACT_ID_FILTERS, ID_FILTERS)
     repeated = repeated_ids(with_product.select("transaction_id"), loaded, filters)
+    first_day, last_day = bounds["days"]
+    bits = slice_bits(bounds["lines"][1], ((last_day or 0) - (first_day or 0)) // 30 + 1)
     facts = stage("fact_transactions", dimensions.append_facts(
-        wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"], repeated=repeated
+        wh.fact_transactions, keyed, run_ts, start=start["fact_transactions"], bounds=bounds["transactions"], repeated=repeated, bits=bits
     ), "append", TABLES["fact_transactions"])
+    if cat.parts(DAILY_SALES) < MERGE_AFTER:
+        stage(DAILY_SALES, dimensions.daily_sums(facts), "append")
+    else:
+        stage(DAILY_SALES, dimensions.daily_sums(facts, wh.daily_sales), "replace")
     stage(FACT_ID_FILTERS, with_new_ids(filters, facts.select("transaction_id"), loaded), "replace", ID_FILTERS)
     # Loading a batch again replaces its counts.
     earlier = cat.read_or_empty(ETL_COUNTS, ETL_ROW_COUNTS).where(F.col("batch_no") != batch_no)

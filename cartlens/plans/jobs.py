@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.parsing import timestamp_literal
-from cartlens.operators import cleaning, constraints, dimensions, kpis, listings, loyalty, rfm
+from cartlens.operators import accounts, cleaning, constraints, dimensions, kpis, listings, loyalty, products, rfm
 from cartlens.plans import etl
 from cartlens.plans.incremental import follows_feeds, load_new_batches
 from cartlens.session import ensure_work_dir
@@ -722,3 +722,23 @@ def segment_migration(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 def deal_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, revenue and discount of each deal inside and outside its dates, and sales that miss its terms."""
     return loyalty.deal_effectiveness(warehouse(spark, data_dir))
+
+
+def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's record, with the sales loaded while it held."""
+    records = cleaning.clean_customers(feeds(spark, data_dir).customers.where("batch_no is not null"), ["batch_no", "customer_id"])
+    return accounts.customer_versions(warehouse(spark, data_dir), records)
+
+
+# -- products ------------------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n products most often bought by the same customers, for every product."""
+    return products.bought_together(warehouse(spark, data_dir), n)
+
+
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, cut_off: dt.date = dt.date(2026, 6, 3), weeks: int = 4
+) -> DataFrame:
+    """Units of every product forecast for each of the weeks from the cut-off, next to what was sold."""
+    return products.demand_forecast(warehouse(spark, data_dir), cut_off, weeks)

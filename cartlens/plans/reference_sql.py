@@ -558,3 +558,22 @@ REPLACED_FEED_VALUES_SQL = (
     f"WITH customers AS ({EXTRACT_CUSTOMER_FEED_SQL}), transactions AS ({EXTRACT_TRANSACTION_FEED_SQL}), deals AS ({EXTRACT_DEAL_FEED_SQL}) "
     + " UNION ALL ".join(_replaced(*r) for r in _REPLACED)
 )
+
+CUSTOMER_VERSIONS_SQL = "WITH " + _WAREHOUSE + """, states AS (
+    SELECT *, row(first_name, last_name, email, city, state, country, segment, signup_date) AS s FROM cc),
+  started AS (SELECT * FROM states QUALIFY lag(s) OVER (PARTITION BY customer_id ORDER BY batch_no) IS DISTINCT FROM s),
+  versions AS (SELECT *, row_number() OVER w AS version_no, batch_no AS from_batch, lead(batch_no) OVER w - 1 AS to_batch
+    FROM started WINDOW w AS (PARTITION BY customer_id ORDER BY batch_no))
+SELECT v.customer_id, version_no, from_batch, to_batch, first_name, last_name, email, city, state, country, segment, signup_date,
+  count(f.transaction_id) AS sales, coalesce(sum(f.net_amount), 0) AS revenue
+FROM versions v LEFT JOIN f_rows f ON f.customer_id = v.customer_id AND NOT f.return_flag
+  AND f.batch_no BETWEEN from_batch AND coalesce(to_batch, 2147483647) GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + _WAREHOUSE + """, bought AS (SELECT DISTINCT customer_id, product_id FROM sales),
+  buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY 1),
+  common AS (SELECT a.product_id, b.product_id AS companion_id, count(*) AS common_buyers
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL),
+  likeness AS (SELECT c.*, common_buyers / (x.n + y.n - common_buyers) AS similarity
+    FROM common c JOIN buyers x ON c.product_id = x.product_id JOIN buyers y ON c.companion_id = y.product_id)
+SELECT product_id, companion_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, companion_id) AS companion_rank,
+  common_buyers, similarity FROM likeness QUALIFY companion_rank <= 10"""

@@ -37,9 +37,9 @@ COMMIT_SCHEMA = T.StructType(
 class Catalog:
     """Tables of one warehouse folder."""
 
-    def __init__(self, spark: SparkSession, root: str, folders: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, folders: Mapping[str, tuple[str, ...]] | None = None):
         self.spark = spark
-        # Tables whose rows are stored in a folder for each value of a column.
+        # Tables whose rows are stored in a folder for each value of some columns.
         self.folders = folders or {}
         self.root = root.rstrip("/")
         self._rows: list | None = None
@@ -88,13 +88,29 @@ class Catalog:
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The committed rows of ``name``."""
+        return self._read_paths(name, schema, *[self.table_path(name, r.version) for r in self._live(name)])
+
+    def read_labelled(self, name: str, schema: T.StructType) -> DataFrame:
+        """The committed rows of ``name``, each with the ``label`` of the commit that brought it."""
+        live = self._live(name)
+        rows = self.spark.read.option("basePath", f"{self.root}/tables/{name}").schema(schema)
+        # One row for each version of the table.
+        labels = self.spark.createDataFrame([(r.version, r.label) for r in live], "v long, label string")
+        found = rows.parquet(*[self.table_path(name, r.version) for r in live]).withColumn("v", F.col("v").cast("long"))
+        return found.join(F.broadcast(labels), "v").select(*schema.fieldNames(), "label")
+
+    def _live(self, name: str) -> list:
+        """The commits whose versions make up ``name`` now."""
         rows = [r for r in self._commit_rows() if r.table_name == name]
         if not rows:
             raise LookupError(f"table {name!r} has no committed version under {self.root}")
         rows.sort(key=lambda r: r.version)
         last_replace = max((i for i, r in enumerate(rows) if r.mode == "replace"), default=-1)
-        live = rows[max(last_replace, 0):]
-        return self._read_paths(name, schema, *[self.table_path(name, r.version) for r in live])
+        return rows[max(last_replace, 0):]
+
+    def parts(self, name: str) -> int:
+        """How many versions make up ``name``."""
+        return len(self._live(name))
 
     def _read_paths(self, name: str, schema: T.StructType | None, *paths: str) -> DataFrame:
         reader = self.spark.read
@@ -115,7 +131,7 @@ class Catalog:
         path = self.table_path(name, version)
         if folder := self.folders.get(name):
             # Adaptive execution splits a value with many rows over several files and joins small ones in a task.
-            frame.hint("rebalance", folder).write.mode("overwrite").partitionBy(folder).parquet(path)
+            frame.hint("rebalance", *folder).write.mode("overwrite").partitionBy(*folder).parquet(path)
         else:
             frame.write.mode("overwrite").parquet(path)
         return name, version, self._read_paths(name, schema or frame.schema, path)

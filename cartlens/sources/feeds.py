@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.functions.parsing import null_if_token
+from cartlens.session import ensure_work_dir
 
 _POSITION = [
     T.StructField("feed_line", T.LongType()),
@@ -102,6 +103,9 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, batch_no:
     raw = raw.withColumns({c: F.lit(None).cast("string") for c in lacking})
     if "feed_line" not in raw.columns:
         at = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+        # Which task reads a file may change from one scan to the next, so the numbers are saved.
+        ensure_work_dir(spark)
+        at = at.checkpoint()
         # One row for each file.
         files = at.groupBy("_file").agg(F.min("_at").alias("first"), F.count(F.lit(1)).alias("rows")).orderBy("_file").collect()
         starts, before = [], 0

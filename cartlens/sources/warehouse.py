@@ -8,6 +8,7 @@ and money is ``decimal(18,2)`` so that large totals fit (the declared
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,12 @@ FACT_TRANSACTIONS = _schema(
     ("gross_amount", MONEY), ("discount_amount", MONEY), ("net_amount", MONEY), ("return_flag", B),
     ("created_at", TS),
 )
-# Facts are stored in a folder for each month of sale, such as 202403.
-SALE_MONTH = "sale_month"
-STORED_FACTS = _schema(*[(f.name, f.dataType) for f in FACT_TRANSACTIONS.fields], (SALE_MONTH, I))
+# Facts are stored in a folder for each month of sale, such as 202403, and in it for each slice of the customers.
+SALE_MONTH, CUSTOMER_SLICE = "sale_month", "customer_slice"
+STORED_FACTS = _schema(*[(f.name, f.dataType) for f in FACT_TRANSACTIONS.fields], (SALE_MONTH, I), (CUSTOMER_SLICE, S))
+# A month of a batch is cut into 2, 4, ... slices until they hold about this many rows.
+SLICE_ROWS = 2_000_000
+SLICE_BITS = 12
 CUSTOMER_SEGMENTS = _schema(
     ("id", L), ("customer_id", S), ("recency_days", I), ("frequency", I), ("monetary", MONEY),
     ("rfm_score", T.DecimalType(5, 2)), ("segment_label", S), ("churn_risk", S), ("computed_at", TS),
@@ -71,6 +75,14 @@ ETL_ROW_COUNTS = _schema(
 # Bloom filters of the loaded transaction ids.
 FACT_ID_FILTERS = "fact_id_filters"
 
+# Sums of the facts per day, product and deal. Each load adds its own; after this many they are merged.
+DAILY_SALES = "daily_sales"
+DAILY_SUMS = _schema(
+    ("date_key", L), ("product_key", L), ("deal_key", L), ("return_flag", B), ("orders", L), ("quantity", L),
+    ("net_amount", MONEY), ("discount_amount", MONEY),
+)
+MERGE_AFTER = 16
+
 # The seven tables in creation order.
 TABLES: dict[str, T.StructType] = {
     "dim_customers": DIM_CUSTOMERS,
@@ -88,12 +100,23 @@ def month_number(date: Column) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def customer_slice(customer_key: Column, bits: int = SLICE_BITS) -> Column:
+    """The slice that holds a customer's facts: ``s`` and the first ``bits`` binary digits of the key's hash."""
+    digits = F.lpad(F.bin(F.pmod(F.xxhash64(customer_key), F.lit(2**SLICE_BITS))), SLICE_BITS, "0")
+    return F.concat(F.lit("s"), F.substring(digits, 1, bits))
+
+
+def slice_bits(rows: int, months: int) -> int:
+    """How many binary digits name the slices of a load of ``rows`` facts over ``months`` months."""
+    return min(SLICE_BITS, max(0, (rows // max(months, 1) // SLICE_ROWS).bit_length()))
+
+
 class Warehouse:
     """Typed access to the seven tables of one warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.catalog = Catalog(spark, root, folders={"fact_transactions": SALE_MONTH})
+        self.catalog = Catalog(spark, root, folders={"fact_transactions": (SALE_MONTH, CUSTOMER_SLICE)})
 
     @property
     def root(self) -> str:
@@ -102,14 +125,32 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.catalog.read(name, TABLES[name])
 
-    def sales(self, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
-        """Facts of all months that the days from ``start`` to ``end`` touch. Files of other months aren't read."""
+    def sales(
+        self, start: dt.date | str | None = None, end: dt.date | str | None = None, slices: Iterable[str] | None = None
+    ) -> DataFrame:
+        """Facts of all months that the days from ``start`` to ``end`` touch. Files of other months aren't read.
+
+        ``slices`` holds the ``customer_slice`` of each wanted customer; files without any of them aren't read either.
+        """
         rows = self.catalog.read("fact_transactions", STORED_FACTS)
         if start is not None:
             rows = rows.where(F.col(SALE_MONTH) >= month_number(F.lit(start).cast("date")))
         if end is not None:
             rows = rows.where(F.col(SALE_MONTH) <= month_number(F.lit(end).cast("date")))
-        return rows.drop(SALE_MONTH)
+        if slices is not None:
+            # A load with fewer slices names them by the first digits alone.
+            rows = rows.where(F.col(CUSTOMER_SLICE).isin(sorted({s[:n] for s in slices for n in range(1, len(s) + 1)})))
+        return rows.drop(SALE_MONTH, CUSTOMER_SLICE)
+
+    def facts_by_batch(self) -> DataFrame:
+        """Facts with the number of the feed batch that brought them."""
+        rows = self.catalog.read_labelled("fact_transactions", FACT_TRANSACTIONS).where(F.col("label").startswith("batch-"))
+        return rows.withColumn("batch_no", F.substring_index("label", "-", -1).cast("int")).drop("label")
+
+    @property
+    def daily_sales(self) -> DataFrame:
+        """Sums of the facts; a day, product and deal may have several rows, which add up."""
+        return self.catalog.read(DAILY_SALES, DAILY_SUMS)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
@@ -146,6 +187,7 @@ def reset_tables(
         frame = {"dim_products": products, "dim_deals": deals}.get(name, empty)
         writes[name] = (frame.coalesce(1), "replace")
     writes[ETL_COUNTS] = (spark.createDataFrame([], ETL_ROW_COUNTS).coalesce(1), "replace")
+    writes[DAILY_SALES] = (spark.createDataFrame([], DAILY_SUMS).coalesce(1), "replace")
     writes[FACT_ID_FILTERS] = (spark.createDataFrame([], ID_FILTERS).coalesce(1), "replace")
     wh = Warehouse(spark, root)
     wh.catalog.commit(0, "reset", writes)

@@ -124,8 +124,8 @@ class FeedStream:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, f"{self.checkpoint_dir}/state")
 
-    def _load(self, wh: Warehouse, lines: DataFrame, batch_no: int, label: str) -> None:
-        """Apply the lines of one feed batch in one commit named ``label``."""
+    def _load(self, wh: Warehouse, lines: DataFrame, earlier: DataFrame, batch_no: int, label: str) -> None:
+        """Apply ``lines`` of a feed batch in one commit named ``label``; ``earlier`` ones of it are loaded already."""
         raise NotImplementedError
 
     def _epochs(self, wh: Warehouse, kind: str) -> dict[int, int]:
@@ -154,8 +154,9 @@ class FeedStream:
             if since >= arrived[b] or (b == max(arrived) and not ended):
                 continue
             kept = wh.catalog.read(ARRIVED, T.StructType([*self.schema.fields, T.StructField("epoch", T.IntegerType())]))
-            lines = kept.filter((F.col("batch_no") == b) & (F.col("epoch") > since)).drop("epoch")
-            self._load(wh, lines, b, f"loaded-{arrived[b]}-{b}")
+            batch = kept.filter(F.col("batch_no") == b)
+            lines, earlier = (batch.filter(part).drop("epoch") for part in (F.col("epoch") > since, F.col("epoch") <= since))
+            self._load(wh, lines, earlier, b, f"loaded-{arrived[b]}-{b}")
             self._done += 1
             if self._done == self.fail_after:
                 raise RuntimeError("stopped on request after a committed load")
@@ -204,7 +205,7 @@ class TransactionStream(FeedStream):
             reset_tables(self.spark, wh.catalog.root, self.preload_products, self.preload_deals, self.run_ts)
         super()._receive(lines, epoch)
 
-    def _load(self, wh: Warehouse, lines: DataFrame, batch_no: int, label: str) -> None:
+    def _load(self, wh: Warehouse, lines: DataFrame, earlier: DataFrame, batch_no: int, label: str) -> None:
         feeds = Feeds(self.reference.customers, lines, self.reference.deals)
         etl.load_batch(wh, feeds, batch_no, wh.catalog.last_step() + 1, self.run_ts, label=label, derived=_both_totals)
 
@@ -240,9 +241,12 @@ class CustomerStream(FeedStream):
 
     schema = CUSTOMER_FEED
 
-    def _load(self, wh: Warehouse, lines: DataFrame, batch_no: int, label: str) -> None:
+    def _load(self, wh: Warehouse, lines: DataFrame, earlier: DataFrame, batch_no: int, label: str) -> None:
         current = wh.catalog.read_or_empty("dim_customers", DIM_CUSTOMERS)
-        updated = dimensions.upsert_customers(current, cleaning.clean_customers(lines), self.run_ts)
+        # A batch keeps the first record of each id, also when a stop has split it.
+        loaded = cleaning.clean_customers(earlier).select("customer_id")
+        fresh = cleaning.clean_customers(lines).join(loaded, "customer_id", "left_anti")
+        updated = dimensions.upsert_customers(current, fresh, self.run_ts)
         wh.catalog.commit(wh.catalog.last_step() + 1, label, {"dim_customers": (updated, "replace")})
 
     def dimension(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Facts stored by month, and repeats found through Bloom filters, on made-up rows."""
+"""Facts stored by month and customer, their daily sums, and repeats found through Bloom filters, on made-up rows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from test_warehouse_load import RUN_TS, _cust, _feed, _line
 
-from cartlens.operators import listings, loaded_ids
+from cartlens.operators import dimensions, kpis, listings, loaded_ids
 from cartlens.plans import etl
+from cartlens.sources import warehouse
 from cartlens.sources.feeds import CUSTOMER_FEED, DEAL_FEED, TRANSACTION_FEED, Feeds
 from cartlens.sources.warehouse import DIM_DEALS, DIM_PRODUCTS, FACT_ID_FILTERS
 
@@ -46,18 +47,22 @@ def test_shared_marks_lose_no_row(spark):
     assert loaded_ids.repeated_ids(ids(spark, []), loaded, full).isEmpty()
 
 
+def load(spark, root, customers, lines):
+    feeds = Feeds(_feed(spark, CUSTOMER_FEED, customers), _feed(spark, TRANSACTION_FEED, lines), _feed(spark, DEAL_FEED, []))
+    seeds = [spark.createDataFrame([], s).drop(s.fieldNames()[0], "created_at") for s in (DIM_PRODUCTS, DIM_DEALS)]
+    return etl.run_etl(spark, feeds, f"{root}/warehouse", *seeds, RUN_TS)
+
+
+CUSTOMERS = [_cust(i, i, "C1", "a@x.example.test", "Avon") for i in (1, 2, 3)]
+LINES = [
+    _line(1, 1, "T1", "C1", "P1", "2024-02-29"), _line(2, 1, "T2", "C1", "P1", "2024-03-01"), _line(3, 1, "T3", "C1", "P2", "2024-04-01"),
+    _line(4, 2, "T2", "C1", "P1", "2024-05-05"), _line(5, 2, "T4", "C1", "P1", "2024-03-31"), _line(6, 2, "T5", "C1", "P1", "2025-03-31"),
+]
+
+
 @pytest.fixture
 def wh(spark, tmp_path):
-    feeds = Feeds(
-        customers=_feed(spark, CUSTOMER_FEED, [_cust(i, b, "C1", "a@x.example.test", "Avon") for i, b in ((1, 1), (2, 2))]),
-        transactions=_feed(spark, TRANSACTION_FEED, [
-            _line(1, 1, "T1", "C1", "P1", "2024-02-29"), _line(2, 1, "T2", "C1", "P1", "2024-03-01"), _line(3, 1, "T3", "C1", "P2", "2024-04-01"),
-            _line(4, 2, "T2", "C1", "P1", "2024-05-05"), _line(5, 2, "T4", "C1", "P1", "2024-03-31"), _line(6, 2, "T5", "C1", "P1", "2025-03-31"),
-        ]),
-        deals=_feed(spark, DEAL_FEED, []),
-    )
-    seeds = [spark.createDataFrame([], s).drop(s.fieldNames()[0], "created_at") for s in (DIM_PRODUCTS, DIM_DEALS)]
-    return etl.run_etl(spark, feeds, f"{tmp_path}/warehouse", *seeds, RUN_TS)
+    return load(spark, tmp_path, CUSTOMERS[:2], LINES)
 
 
 def test_bounded_queries_open_only_files_of_their_months(wh):
@@ -72,3 +77,40 @@ def test_bounded_queries_open_only_files_of_their_months(wh):
     assert [r.transaction_id for r in listings.transaction_ledger(wh, **bounds).collect()] == ["T4", "T2"]
     assert [r.transaction_id for r in listings.transaction_ledger(wh, start="2024-03-02", end="2024-03-31").collect()] == ["T4"]
     assert [r.transaction_id for r in listings.sales_by_category(wh, **bounds).collect()] == ["T4", "T2"]
+
+
+def test_daily_sums_follow_late_and_repeated_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(etl, "MERGE_AFTER", 3)
+    late = [_line(7, 3, "T6", "C1", "P1", "2024-03-01", qty="4"), _line(8, 3, "T7", "C1", "P1", "2024-03-01", ret="1"), _line(9, 3, "T1", "C1", "P1", "2024-02-29")]
+    wh = load(spark, tmp_path, CUSTOMERS, LINES + late)
+    assert wh.catalog.parts(warehouse.DAILY_SALES) == 1
+    got, want = wh.daily_sales, dimensions.daily_sums(wh.fact_transactions)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    months = {(r.year, r.month): (float(r.revenue), r.orders) for r in kpis.monthly_revenue(wh).collect()}
+    assert months == {(2024, 2): (10.0, 1), (2024, 3): (60.0, 3), (2024, 4): (10.0, 1), (2025, 3): (10.0, 1)}
+    batches = {r.transaction_id: r.batch_no for r in wh.facts_by_batch().collect()}
+    assert batches == {"T1": 1, "T2": 1, "T3": 1, "T4": 2, "T5": 2, "T6": 3, "T7": 3}
+
+
+def test_few_customers_need_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "SLICE_ROWS", 1)
+    names = [f"C{i}" for i in range(200)]
+    wh = load(
+        spark, tmp_path, [_cust(i, 1, c, f"{c}@x.example.test", "Avon", last=c) for i, c in enumerate(names)],
+        [_line(i, 1, f"T{i}", c, "P1", "2024-03-01") for i, c in enumerate(names)],
+    )
+    wanted = wh.dim_customers.where(F.col("customer_id").isin(names[:10])).select(warehouse.customer_slice(F.col("customer_key"), 8)).collect()
+    files = glob.glob(f"{wh.root}/tables/fact_transactions/*/*/*/*.parquet")
+    others = [f for f in files if not any(f"customer_slice={r[0]}/" in f for r in wanted)]
+    assert len(others) >= 0.9 * len(files) > 0
+    for file in others:
+        with open(file, "wb") as f:
+            f.write(b"not a table")
+    ids = spark.createDataFrame([(c,) for c in [*names[:10], None, "unknown"]], "customer_id string")
+    assert {r.transaction_id for r in listings.customer_history(wh, ids).collect()} == {f"T{i}" for i in range(10)}
+    assert [r.transaction_id for r in listings.transaction_ledger(wh, "C7").collect()] == ["T7"]
+    assert listings.transaction_ledger(wh, "unknown").isEmpty()
+
+
+def test_slices_grow_with_a_month_of_a_load():
+    assert [warehouse.slice_bits(n, 2) for n in (0, 3_999_999, 4_000_000, 10**9, 10**15)] == [0, 0, 1, 8, 12]

@@ -71,6 +71,8 @@ CASES = {
     "cohort_retention": (jobs.cohort_retention, ref.COHORT_RETENTION_SQL, False),
     "segment_migration": (jobs.segment_migration, ref.SEGMENT_MIGRATION_SQL, False),
     "deal_effectiveness": (jobs.deal_effectiveness, ref.DEAL_EFFECTIVENESS_SQL, False),
+    "customer_versions": (jobs.customer_versions, ref.CUSTOMER_VERSIONS_SQL, False),
+    "products_bought_together": (jobs.products_bought_together, ref.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     "customers_with_rfm": (jobs.customers_with_rfm, ref.CUSTOMERS_WITH_RFM_SQL, False),
 }
 
