@@ -3,7 +3,8 @@
 A feed is read with ``readStream``, and every micro-batch is handled with
 ``foreachBatch``. A feed batch may arrive in any number of files: its lines are
 kept as they come, and the batch is loaded whole, with the operators of the batch
-load, once a later batch has begun or the stream has read everything there is.
+load. A stream that goes on loads a batch once a later one has begun. One that stops when it has
+read everything there is loads the batches after that, so files may then come in any order.
 It is cleaned against the customer and deal rows of the same batch, which serve
 as static reference data.
 
@@ -21,6 +22,7 @@ Late lines dated in earlier months simply add to those months' totals.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +114,7 @@ class FeedStream:
     schema: T.StructType
 
     def __init__(self, spark: SparkSession, source: str, checkpoint_dir: str, run_ts: dt.datetime,
-                 files_per_trigger: int = 1, fail_after: int | None = None):
+                 files_per_trigger: int = 1_000, fail_after: int | None = None):
         self.spark = spark
         self.source = source
         self.checkpoint_dir = checkpoint_dir.rstrip("/")
@@ -138,11 +140,16 @@ class FeedStream:
                 last |= {b: max(epoch, last.get(b, -1)) for b in batches}
         return last
 
+    def _keep(self, lines: DataFrame, epoch: int) -> None:
+        """Store the lines that an epoch brought, unless an earlier run has done so."""
+        cat = self.warehouse().catalog
+        if not any(label.startswith(f"arrived-{epoch}-") for label in cat.committed_labels()):
+            name, version, kept = cat.stage(ARRIVED, lines.withColumn("epoch", F.lit(epoch)))
+            label = "-".join(map(str, ["arrived", epoch, *_batches_in(kept)]))
+            cat.commit_staged(cat.last_step() + 1, label, [(name, version, "append")])
+
     def _receive(self, lines: DataFrame, epoch: int) -> None:
-        wh = self.warehouse()
-        if not any(label.startswith(f"arrived-{epoch}-") for label in wh.catalog.committed_labels()):
-            label = "-".join(map(str, ["arrived", epoch, *_batches_in(lines)]))
-            wh.catalog.commit(wh.catalog.last_step() + 1, label, {ARRIVED: (lines.withColumn("epoch", F.lit(epoch)), "append")})
+        self._keep(lines, epoch)
         self._load_complete()
 
     def _load_complete(self, ended: bool = False) -> None:
@@ -162,14 +169,17 @@ class FeedStream:
                 raise RuntimeError("stopped on request after a committed load")
 
     def start(self, available_now: bool = True) -> StreamingQuery:
+        return self._start(self._receive, available_now)
+
+    def _start(self, receive: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
         stream = _read_stream(self.spark, self.source, self.schema, self.files_per_trigger)
-        writer = stream.writeStream.foreachBatch(self._receive).option("checkpointLocation", f"{self.checkpoint_dir}/offsets")
+        writer = stream.writeStream.foreachBatch(receive).option("checkpointLocation", f"{self.checkpoint_dir}/offsets")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
     def run(self) -> None:
-        """Process everything available, then stop."""
-        self.start().awaitTermination()
+        """Process everything available, then stop. Each batch is loaded once, in whatever order its files are read."""
+        self._start(self._keep, available_now=True).awaitTermination()
         self._load_complete(ended=True)
 
 
@@ -191,7 +201,7 @@ class TransactionStream(FeedStream):
         preload_deals: DataFrame,
         checkpoint_dir: str,
         run_ts: dt.datetime,
-        files_per_trigger: int = 1,
+        files_per_trigger: int = 1_000,
         fail_after: int | None = None,
     ):
         super().__init__(spark, source, checkpoint_dir, run_ts, files_per_trigger, fail_after)
@@ -199,11 +209,11 @@ class TransactionStream(FeedStream):
         self.preload_products = preload_products
         self.preload_deals = preload_deals
 
-    def _receive(self, lines: DataFrame, epoch: int) -> None:
+    def _keep(self, lines: DataFrame, epoch: int) -> None:
         wh = self.warehouse()
         if wh.catalog.labels_since("reset") is None:
             reset_tables(self.spark, wh.catalog.root, self.preload_products, self.preload_deals, self.run_ts)
-        super()._receive(lines, epoch)
+        super()._keep(lines, epoch)
 
     def _load(self, wh: Warehouse, lines: DataFrame, earlier: DataFrame, batch_no: int, label: str) -> None:
         feeds = Feeds(self.reference.customers, lines, self.reference.deals)

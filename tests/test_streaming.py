@@ -78,3 +78,13 @@ def test_customer_upserts_survive_restart(spark, sf001):
 
 def test_feed_table_is_a_source(spark, sf001):
     _same(streaming.streaming_customer_upsert(spark, sf001), jobs.upsert_customers(spark, sf001))
+
+
+def test_files_in_any_order_make_one_load_per_batch(spark, sf001):
+    folder, feed = tempfile.mkdtemp(prefix="run-"), jobs.read_table(spark, sf001, "customer_feed")
+    for i, (b, part) in enumerate([(3, 0), (1, 1), (2, 0), (1, 0), (3, 1), (2, 1)]):
+        feed.where((F.col("batch_no") == b) & (F.col("feed_line") % 2 == part)).coalesce(1).write.parquet(f"{folder}/{i}")
+    stream = CustomerStream(spark, f"{folder}/*", tempfile.mkdtemp(prefix="run-"), jobs.RUN_TS, files_per_trigger=1)
+    stream.run()
+    assert len([label for label in stream.warehouse().catalog.committed_labels() if label.startswith("loaded")]) == 3
+    _same(stream.dimension(), jobs.upsert_customers(spark, sf001))
