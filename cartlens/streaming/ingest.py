@@ -255,7 +255,7 @@ class CustomerStream(FeedStream):
         current = wh.catalog.read_or_empty("dim_customers", DIM_CUSTOMERS)
         # A batch keeps the first record of each id, also when a stop has split it.
         loaded = cleaning.clean_customers(earlier).select("customer_id")
-        fresh = cleaning.clean_customers(lines).join(loaded, "customer_id", "left_anti")
+        fresh = cleaning.clean_customers(lines).join(loaded, "customer_id", "left_anti").checkpoint()
         updated = dimensions.upsert_customers(current, fresh, self.run_ts)
         wh.catalog.commit(wh.catalog.last_step() + 1, label, {"dim_customers": (updated, "replace")})
 
