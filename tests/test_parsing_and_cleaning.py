@@ -148,3 +148,8 @@ def test_run_timestamps_keep_their_wall_clock_in_any_session_zone(spark):
         assert got == dt.datetime(2026, 7, 1, 0, 0, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("read", [parsing.number, parsing.iso_date, lambda c: parsing.decimal_number(c, 18, 2)])
+def test_each_cell_is_read_once(spark, read):
+    assert str(read(F.col("cell"))).count("cell") == 1
