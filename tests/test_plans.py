@@ -33,3 +33,10 @@ def test_reports_aggregate_facts_before_joining_dimensions(spark, sf001):
     lines = _plan(jobs.category_revenue(spark, sf001)).splitlines()
     join = next(i for i, line in enumerate(lines) if "Join" in line)
     assert any("HashAggregate(keys=[product_key" in line for line in lines[join:])
+
+
+def test_calendar_moves_only_what_it_needs_of_the_lines(spark, sf001):
+    plan = _plan(jobs.date_dimension(spark, sf001))
+    lines = [line for line in plan.splitlines() if "ReadSchema: " in line and "transaction_id" in line]
+    assert lines and all("product_name" not in line and "unit_price" not in line for line in lines)
+    assert "transaction_id#" in plan and not any("SortAggregate(key=[transaction_id" in line for line in plan.splitlines())
