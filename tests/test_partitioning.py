@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.functions.ranking import dense_row_number, ordinal_row_number
 from cartlens.operators import cleaning, rfm
 from cartlens.plans import etl, jobs
 from cartlens.sources.feeds import Feeds
@@ -51,3 +52,14 @@ def test_load_and_scores_ignore_partitioning(spark, small):
     _same(etl.fact_rows(a), etl.fact_rows(b))
     _same(a.dim_customers.drop("created_at"), b.dim_customers.drop("created_at"))
     _same(rfm.rfm_scores(a), rfm.rfm_scores(b))
+
+
+def test_dense_numbers_follow_the_keys_without_moving_rows(spark):
+    rows = spark.range(1, 200_000).where("id % 3 != 0 and id not between 70000 and 90000").select((F.col("id") + 2**44).alias("k"), F.lit("text").alias("t"))
+    mixed, bounds = rows.repartition(5), (2**44 + 1, 2**44 + 200_000)
+    numbered = dense_row_number(mixed, F.col("k"), bounds=bounds)
+    _same(numbered, ordinal_row_number(mixed, F.col("k"), bounds=bounds).select(*numbered.columns))
+    placed = dense_row_number(mixed.withColumn("p", F.spark_partition_id()), F.col("k"), bounds=bounds)
+    assert placed.where(F.col("p") != F.spark_partition_id()).isEmpty()
+    twice = dense_row_number(rows.union(rows.limit(1)), F.col("k"), bounds=bounds)
+    assert twice.select("row_number").distinct().count() == rows.count() + 1
