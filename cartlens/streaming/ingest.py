@@ -1,17 +1,17 @@
 """Structured Streaming loads: facts, customer upserts and running totals.
 
 A feed is read with ``readStream``, and every micro-batch is handled with
-``foreachBatch``. A feed batch may arrive in any number of files: its lines are
-kept as they come, and the batch is loaded whole, with the operators of the batch
-load. A stream that goes on loads a batch once a later one has begun. One that stops when it has
+``foreachBatch``. A feed batch may arrive in any number of files: these are
+noted as they come, and the batch is loaded from them whole, with the operators of the batch
+load. So a file has to stay in its place until its batches are loaded. A stream that goes on loads a batch once a later one has begun. One that stops when it has
 read everything there is loads the batches after that, so files may then come in any order.
 It is cleaned against the customer and deal rows of the same batch, which serve
 as static reference data.
 
-Exactly-once: every change lands in one commit of the stream's own folder. Lines
+Exactly-once: every change lands in one commit of the stream's own folder. Files
 are committed under the epoch that brought them, a load under its feed batch.
 When Spark replays an epoch after a stop, the label is already committed and the
-lines are skipped; Spark's own checkpoint keeps the source offsets.
+files are skipped; Spark's own checkpoint keeps the source offsets.
 
 Running totals (monthly revenue, per-buyer recency/frequency/spend) are merged
 from each load's new facts into the previous totals and written in the
@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,10 +34,14 @@ from cartlens.plans import etl
 from cartlens.sources.feeds import CUSTOMER_FEED, TRANSACTION_FEED, Feeds, extract
 from cartlens.sources.warehouse import DIM_CUSTOMERS, Warehouse, reset_tables
 
-ARRIVED = "arrived_lines"
+ARRIVED = "arrived_files"
 MONTHLY_STATE = "monthly_totals"
 BUYER_STATE = "buyer_totals"
 
+# One row for each file and the feed batches in it.
+ARRIVED_FILES = T.StructType(
+    [T.StructField("file", T.StringType()), T.StructField("batch_no", T.IntegerType()), T.StructField("epoch", T.IntegerType())]
+)
 MONTHLY_STATE_SCHEMA = T.StructType(
     [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
      T.StructField("cents", T.LongType()), T.StructField("orders", T.LongType())]
@@ -48,14 +52,14 @@ BUYER_STATE_SCHEMA = T.StructType(
 )
 
 
-def _read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    return extract(raw, schema)
+def _file() -> Column:
+    """The file that holds a row, as a URI without the slashes of an empty host, which only some readers write."""
+    return F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
 
 
-def _batches_in(df: DataFrame) -> list[int]:
-    # A micro-batch carries a handful of feed batches.
-    return sorted(r[0] for r in df.select("batch_no").distinct().collect() if r[0] is not None)
+def _read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
+    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    return raw.select("batch_no", _file().alias("file"))
 
 
 def _merge_monthly(wh: Warehouse, facts: DataFrame, dims: dict) -> dict:
@@ -140,18 +144,29 @@ class FeedStream:
                 last |= {b: max(epoch, last.get(b, -1)) for b in batches}
         return last
 
-    def _keep(self, lines: DataFrame, epoch: int) -> None:
-        """Store the lines that an epoch brought, unless an earlier run has done so."""
+    def _keep(self, arrived: DataFrame, epoch: int) -> None:
+        """Note the files that an epoch brought, unless an earlier run has done so."""
         cat = self.warehouse().catalog
         if not any(label.startswith(f"arrived-{epoch}-") for label in cat.committed_labels()):
-            name, version, kept = cat.stage(ARRIVED, lines.withColumn("epoch", F.lit(epoch)))
-            label = "-".join(map(str, ["arrived", epoch, *_batches_in(kept)]))
-            cat.commit_staged(cat.last_step() + 1, label, [(name, version, "append")])
-
-    def _receive(self, lines: DataFrame, epoch: int) -> None:
-        self._keep(lines, epoch)
+            found = arrived.where("batch_no is not null").distinct().select("file", "batch_no", F.lit(epoch).alias("epoch"))
+            name, version, kept = cat.stage(ARRIVED, found.coalesce(1), ARRIVED_FILES)
+            # A micro-batch carries a handful of feed batches.
+            batches = sorted(r[0] for r in kept.select("batch_no").distinct().collect())
+            cat.commit_staged(cat.last_step() + 1, "-".join(map(str, ["arrived", epoch, *batches])), [(name, version, "append")])
+
+    def _receive(self, arrived: DataFrame, epoch: int) -> None:
+        self._keep(arrived, epoch)
         self._load_complete()
 
+    def _lines(self, files: list[str], batch_no: int) -> DataFrame:
+        """The lines of a feed batch in ``files`` of the source. No other file is read; a missing one is an error."""
+        if not files:
+            return self.spark.createDataFrame([], self.schema)
+        raw = self.spark.read.schema(self.schema).parquet(self.source)
+        if gone := set(files) - {f.replace(":///", ":/") for f in raw.inputFiles()}:
+            raise FileNotFoundError(f"removed before batch {batch_no} was loaded: {', '.join(sorted(gone))}")
+        return extract(raw.where(_file().isin(files) & (F.col("batch_no") == batch_no)), self.schema)
+
     def _load_complete(self, ended: bool = False) -> None:
         """Load the batches after which another one has begun, and with ``ended`` the last one too."""
         wh = self.warehouse()
@@ -160,9 +175,8 @@ class FeedStream:
             since = loaded.get(b, -1)
             if since >= arrived[b] or (b == max(arrived) and not ended):
                 continue
-            kept = wh.catalog.read(ARRIVED, T.StructType([*self.schema.fields, T.StructField("epoch", T.IntegerType())]))
-            batch = kept.filter(F.col("batch_no") == b)
-            lines, earlier = (batch.filter(part).drop("epoch") for part in (F.col("epoch") > since, F.col("epoch") <= since))
+            files = wh.catalog.read(ARRIVED, ARRIVED_FILES).where(F.col("batch_no") == b).collect()
+            lines, earlier = (self._lines([f["file"] for f in files if (f["epoch"] > since) == new], b) for new in (True, False))
             self._load(wh, lines, earlier, b, f"loaded-{arrived[b]}-{b}")
             self._done += 1
             if self._done == self.fail_after:
@@ -209,11 +223,11 @@ class TransactionStream(FeedStream):
         self.preload_products = preload_products
         self.preload_deals = preload_deals
 
-    def _keep(self, lines: DataFrame, epoch: int) -> None:
+    def _keep(self, arrived: DataFrame, epoch: int) -> None:
         wh = self.warehouse()
         if wh.catalog.labels_since("reset") is None:
             reset_tables(self.spark, wh.catalog.root, self.preload_products, self.preload_deals, self.run_ts)
-        super()._keep(lines, epoch)
+        super()._keep(arrived, epoch)
 
     def _load(self, wh: Warehouse, lines: DataFrame, earlier: DataFrame, batch_no: int, label: str) -> None:
         feeds = Feeds(self.reference.customers, lines, self.reference.deals)

@@ -88,3 +88,14 @@ def test_files_in_any_order_make_one_load_per_batch(spark, sf001):
     stream.run()
     assert len([label for label in stream.warehouse().catalog.committed_labels() if label.startswith("loaded")]) == 3
     _same(stream.dimension(), jobs.upsert_customers(spark, sf001))
+
+
+def test_lines_are_loaded_from_their_files_without_a_copy(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-") + "/new files"
+    jobs.read_table(spark, sf001, "customer_feed").repartition(2).write.parquet(folder)
+    stream = CustomerStream(spark, folder, tempfile.mkdtemp(prefix="run-"), jobs.RUN_TS)
+    stream.run()
+    _same(stream.dimension(), jobs.upsert_customers(spark, sf001))
+    assert stream.warehouse().catalog.tables() == ["arrived_files", "dim_customers"]
+    with pytest.raises(FileNotFoundError, match="batch 1"):
+        stream._lines([f"file://{folder}/gone.parquet"], 1)
