@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +154,8 @@ def test_run_timestamps_keep_their_wall_clock_in_any_session_zone(spark):
 @pytest.mark.parametrize("read", [parsing.number, parsing.iso_date, lambda c: parsing.decimal_number(c, 18, 2)])
 def test_each_cell_is_read_once(spark, read):
     assert str(read(F.col("cell"))).count("cell") == 1
+
+
+def test_ranges_of_white_space_hold_every_such_character_and_no_other():
+    space = re.compile(parsing._SPACE)
+    assert "".join(chr(i) for i in range(0x10000) if space.fullmatch(chr(i))) == parsing.WHITESPACE
